@@ -231,7 +231,7 @@ def problem_type(df: DataFrame, targets: list[str], settings: Settings = DEFAULT
     )
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
+def approx_column_profile(df: DataFrame, rsd: float = 0.015, accuracy: int = 10000) -> DataFrame:
     """Profile for very large tables in a single pass with no shuffle of rows.
 
     Rows and nulls are exact; distinct counts come from HyperLogLog++ with
