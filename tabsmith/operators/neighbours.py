@@ -112,8 +112,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     from tabsmith.session import cut_lineage
 
     e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().cache()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label"))
-    for i in range(max_rounds):
+    labels = cut_lineage(vertices.select(F.col("id"), F.col("id").alias("label")))
+    for _ in range(max_rounds):
         proposed = e.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("nl")
         )
@@ -122,7 +122,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = new.join(new.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left").select(
             "id", F.least("label", F.coalesce("ll", "label")).alias("label")
         )
-        jumped = cut_lineage(jumped) if i % 5 == 4 else jumped.cache()
+        # The jump joins the round's labels with themselves, so the plan would double
+        # every round; a checkpoint per round keeps it one round long.
+        jumped = cut_lineage(jumped)
         changed = jumped.join(labels, ["id", "label"], "left_anti").limit(1).count()
         labels = jumped
         if not changed:
