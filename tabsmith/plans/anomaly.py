@@ -165,3 +165,47 @@ def anomaly_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None
     if out_dir:
         write_csv(out, out_dir, "anomaly_flags")
     return out
+
+
+# ------------------------------------------------------------- learned detectors
+
+
+def _complete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tabsmith.operators.importance import complete_rows
+
+    return complete_rows(read_table(spark, data_dir, "listings"), ANOMALY_FEATURES)
+
+
+def _cuts(scores: DataFrame, shares: dict[str, float], key: str = "listing_id") -> DataFrame:
+    parts = [an.percentile_flags(scores, share, method, key) for method, share in shares.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def anomaly_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest scores of complete listings (100 trees, 256-row samples), top 1%, 5%, 10% flagged."""
+    from tabsmith.operators.forest import isolation_scores
+
+    scores = isolation_scores(_complete_listings(spark, data_dir), "listing_id", ANOMALY_FEATURES).cache()
+    return conform(_cuts(scores, {"iforest_1": 0.01, "iforest_5": 0.05, "iforest_10": 0.10}), ANOMALY_COLUMNS)
+
+
+def anomaly_elliptic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust-covariance Mahalanobis distance of complete listings, the 5% furthest flagged."""
+    from tabsmith.operators.forest import robust_distances
+    from tabsmith.operators import linear as lin
+
+    lst = _complete_listings(spark, data_dir)
+    z = lin.standardized(lst, lin.standardize_params(lst, ANOMALY_FEATURES), ["listing_id"])
+    scores = robust_distances(z, "listing_id", ANOMALY_FEATURES).cache()
+    return conform(_cuts(scores, {"elliptic_envelope": 0.05}), ANOMALY_COLUMNS)
+
+
+def anomaly_one_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel boundary around complete listings (RBF, gamma 1/p, hashed landmarks); about 5% outside."""
+    from tabsmith.operators.forest import kernel_boundary_scores
+
+    scores = kernel_boundary_scores(_complete_listings(spark, data_dir), "listing_id", ANOMALY_FEATURES).cache()
+    return conform(_cuts(scores, {"one_class_kernel": 0.05}), ANOMALY_COLUMNS)
