@@ -29,7 +29,10 @@ def join_sets(df: DataFrame, sep: str = ", ") -> DataFrame:
 
 def write_csv(df: DataFrame, out_dir: str, name: str) -> str:
     path = os.path.join(out_dir, name)
-    join_sets(df).write.mode("overwrite").option("header", True).csv(path)
+    (
+        join_sets(df).write.mode("overwrite").option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
     return path
 
 
