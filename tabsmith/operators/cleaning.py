@@ -582,3 +582,45 @@ def fit_cleaning(df: DataFrame, target: str | None = None, settings: Settings =
     params = scaling_params(cur, scale_cols).filter(F.col("method") == settings.scaling).collect()
     plan.scaling = {r["column"]: (r["center"], r["scale"]) for r in params}
     return plan
+
+
+def knn_fill_values(df: DataFrame, key: str, columns: list[str], k: int = 5) -> DataFrame:
+    """``(key, column, filled)``: each null of ``columns`` filled with the mean of that column
+    over the k nearest donors (rows where it is present), by the NaN-aware distance
+    ``sqrt(p / s * sum of squared differences over the s columns present in both)``.
+
+    Rows are grouped by their pattern of nulls (at most 2^p patterns, whatever n is).
+    For one query pattern and one donor pattern the shared columns are fixed, so the
+    distance is Euclidean on those columns scaled by sqrt(p / s) and the exact grid
+    k-nearest-neighbour join applies; the per-pattern candidate lists are then merged
+    into the exact k nearest per (row, column), ties to the smaller key.
+    """
+    from tabsmith.operators.neighbours import knn
+
+    p = len(columns)
+    mask = sum((F.when(col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns)), F.lit(0))
+    rows = df.select(col(key), *[col(c).cast("double").alias(c) for c in columns], mask.alias("_mask")).cache()
+    masks = sorted(r["_mask"] for r in rows.select("_mask").distinct().collect())
+    parts = []
+    for qm in (m for m in masks if m):
+        nulls = [c for i, c in enumerate(columns) if qm >> i & 1]
+        for dm in masks:
+            fill = [c for c in nulls if not dm >> columns.index(c) & 1]
+            shared = [c for i, c in enumerate(columns) if not (qm >> i & 1) and not (dm >> i & 1)]
+            if not fill or not shared:
+                continue
+            scale = (p / len(shared)) ** 0.5
+            q = rows.filter(F.col("_mask") == qm).select(key, *[(col(c) * scale).alias(c) for c in shared])
+            d = rows.filter(F.col("_mask") == dm)
+            donors = d.select(key, *[(col(c) * scale).alias(c) for c in shared])
+            nb = knn(q, donors, key, key, shared, k, dims=shared[:2])
+            vals = d.select(col(key).alias("cid"), F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).alias("v")) for c in fill])).alias("f"))
+            parts.append(nb.join(vals, "cid").select("qid", "f.column", "cid", "dist", "f.v"))
+    if not parts:
+        return df.sparkSession.createDataFrame([], f"{key} long, column string, filled double")
+    allp = parts[0]
+    for part in parts[1:]:
+        allp = allp.unionByName(part)
+    w = Window.partitionBy("qid", "column").orderBy("dist", "cid")
+    top = allp.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    return top.groupBy(F.col("qid").alias(key), "column").agg(F.avg("v").alias("filled"))

@@ -329,3 +329,32 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         plan = cl.fit_cleaning(df, target=target, key=key)
         parts.append(plan.audit(spark).withColumn("table_name", F.lit(table)))
     return conform(parts[0].unionByName(parts[1]), CLEANING_AUDIT_COLUMNS)
+
+
+# -------------------------------------------------------------------- impute_knn
+
+IMPUTE_KNN_COLUMNS = "listing_id bigint, column string, filled double"
+
+_KNN_COLS = ["lat", "lon", "area_m2", "rooms", "floor", "year_built"]
+
+IMPUTE_KNN_SQL = (
+    "WITH d AS (SELECT listing_id, " + ", ".join(f"{c}::DOUBLE AS {c}" for c in _KNN_COLS) + " FROM listings), "
+    "l AS (SELECT listing_id, col, x FROM d UNPIVOT INCLUDE NULLS (x FOR col IN (" + ", ".join(_KNN_COLS) + "))), "
+    "q AS (SELECT listing_id, col FROM l WHERE x IS NULL), "
+    "pr AS (SELECT a.listing_id AS qid, b.listing_id AS rid, "
+    + " + ".join(f"(CASE WHEN a.{c} IS NOT NULL AND b.{c} IS NOT NULL THEN 1 ELSE 0 END)" for c in _KNN_COLS)
+    + " AS s, "
+    + " + ".join(f"coalesce((a.{c} - b.{c}) ^ 2, 0)" for c in _KNN_COLS)
+    + " AS ss FROM d a JOIN d b ON a.listing_id <> b.listing_id), "
+    "cand AS (SELECT q.listing_id, q.col, pr.rid, sqrt(6.0 / pr.s * pr.ss) AS dist FROM q JOIN pr ON q.listing_id = pr.qid "
+    "JOIN l ON l.listing_id = pr.rid AND l.col = q.col WHERE pr.s > 0 AND l.x IS NOT NULL), "
+    "rk AS (SELECT *, row_number() OVER (PARTITION BY listing_id, col ORDER BY dist, rid) AS r FROM cand) "
+    "SELECT rk.listing_id, rk.col AS \"column\", avg(l.x) AS filled FROM rk JOIN l ON l.listing_id = rk.rid AND l.col = rk.col "
+    "WHERE r <= 5 GROUP BY rk.listing_id, rk.col"
+)
+
+
+def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null listing measurements filled with the mean over their five nearest donor listings."""
+    lst = read_table(spark, data_dir, "listings")
+    return conform(cl.knn_fill_values(lst, "listing_id", _KNN_COLS), IMPUTE_KNN_COLUMNS)

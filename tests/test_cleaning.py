@@ -63,3 +63,7 @@ def test_auto_clean_is_model_ready(spark, sf001):
     kinds = dict(out.dtypes)
     assert all(t in ("int", "bigint", "double") for t in kinds.values()), kinds
     assert jobs.cleaning_audit(spark, sf001).count() > 0
+
+
+def test_knn_imputation_matches_brute_force(spark, sf001):
+    assert_matches_sql(jobs.impute_knn(spark, sf001), jobs.IMPUTE_KNN_SQL, sf001)
