@@ -70,8 +70,10 @@ def knn(
     both = q.select(*dims).unionByName(c.select(*dims))
     origin, span = _span(both, dims)
     n_c = c.count()
-    # Start with cells expected to hold about 2k candidates each in a uniform spread.
-    width = max(span * math.sqrt(2.0 * k / max(n_c, 1)), span / 4096)
+    # Start with cells near the expected k-th neighbour distance of a uniform spread in
+    # the full feature dimension, so most queries settle in the first round.
+    dim = max(2, len(features))
+    width = max(span * min(1.0, (2.0 * k / max(n_c, 1)) ** (1.0 / dim)), span / 4096)
     n_avail = n_c - (1 if exclude_self else 0)
     pending = q
     results = []
