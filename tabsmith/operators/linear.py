@@ -140,3 +140,57 @@ def pca(g: Gram, k: int = 2) -> tuple[np.ndarray, np.ndarray]:
             comps[:, j] = -comps[:, j]
     explained = vals[:k] / vals.sum() if vals.sum() > 0 else np.zeros(k)
     return comps, explained
+
+
+def class_grams(df: DataFrame, cls: str, features: list[str]) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+    """Per class: count, mean and centred cross-products of ``features``.
+
+    Two grouped aggregates; the second centres each row by its class mean, looked up
+    from a literal map (classes are few, so the map is a handful of numbers).  Returns
+    ``(classes, counts[k], means[k, p], cross[k, p, p])`` with classes sorted.
+    """
+    stats = class_moments(df, cls, features)
+    classes = [s["cls"] for s in stats]
+    counts = np.array([s["n"] for s in stats], dtype=float)
+    means = np.array([[m if m is not None else 0.0 for m in s["mean"]] for s in stats])
+    p = len(features)
+    lookup = F.create_map(*[x for c, m in zip(classes, means) for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in m]))])
+    mu = F.element_at(lookup, col(cls))
+    cs = [col(f).cast("double") - mu[i] for i, f in enumerate(features)]
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    rows = df.groupBy(col(cls).alias("_c")).agg(*[F.sum(cs[i] * cs[j]).alias(f"c{i}_{j}") for i, j in pairs]).collect()
+    cross = np.zeros((len(classes), p, p))
+    index = {c: k for k, c in enumerate(classes)}
+    for r in rows:
+        k = index[r["_c"]]
+        for i, j in pairs:
+            v = r[f"c{i}_{j}"] or 0.0
+            cross[k, i, j] = cross[k, j, i] = v
+    return classes, counts, means, cross
+
+
+def discriminant_scores(
+    classes: list, counts: np.ndarray, means: np.ndarray, covs: np.ndarray, features: list[str]
+) -> dict:
+    """Gaussian log-likelihood plus log prior of each class as a column expression.
+
+    ``covs`` holds one covariance per class (equal matrices give linear discriminant
+    analysis, separate ones quadratic).  Each covariance is inverted once through its
+    eigen-decomposition; the score is ``log prior - log|S|/2 - |W'(x - mean)|^2 / 2``
+    with ``W = U / sqrt(eigenvalues)``, so a row costs p linear forms per class.
+    """
+    priors = counts / counts.sum()
+    xs = [col(f).cast("double") for f in features]
+    out = {}
+    for c, prior, mu, cov in zip(classes, priors, means, covs):
+        vals, vecs = np.linalg.eigh(cov)
+        w = vecs / np.sqrt(vals)
+        expr = F.lit(float(np.log(prior) - 0.5 * np.sum(np.log(vals))))
+        for k in range(len(features)):
+            z = F.lit(float(-(mu @ w[:, k])))
+            for x, wk in zip(xs, w[:, k]):
+                if wk != 0.0:
+                    z = z + F.lit(float(wk)) * x
+            expr = expr - F.lit(0.5) * z * z
+        out[c] = expr
+    return out

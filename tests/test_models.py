@@ -69,3 +69,48 @@ def test_knn_matches_brute_force(spark, sf001, job, sql):
 
 def test_knn_on_odd_rows(spark, odd):
     assert_matches_sql(jobs.knn_classify(spark, odd), jobs.KNN_CLASSIFY_SQL, odd)
+
+
+def _gaussian_log_posteriors(x, means, covs, priors):
+    """Brute-force class log scores: log prior + log N(x; mean, cov), up to a shared constant."""
+    out = []
+    for mu, cov, prior in zip(means, covs, priors):
+        d = x - mu
+        inv = np.linalg.inv(cov)
+        out.append(np.log(prior) - 0.5 * np.linalg.slogdet(cov)[1] - 0.5 * np.einsum("ij,jk,ik->i", d, inv, d))
+    return np.stack(out, axis=1)
+
+
+@pytest.mark.parametrize("kind", ["lda", "qda"])
+def test_discriminant_analysis_equals_numpy(spark, kind):
+    from tabsmith.operators.catalogue import Prepared, _discriminant
+
+    rng = np.random.default_rng(7)
+    n, feats = 400, ["a", "b", "c"]
+    y = rng.integers(0, 3, n).astype(float)
+    x = rng.normal(size=(n, 3)) * (1.0 + y[:, None]) + y[:, None] * np.array([1.0, -2.0, 0.5])
+    x[:5, 2] = 0.0  # odd rows: a run of exact zeros and a repeated row
+    x[5] = x[6]
+    y[5] = y[6]
+    rows = [(i, float(y[i]), *map(float, x[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, label double, a double, b double, c double")
+    split = df.withColumn("split", F.when(F.col("id") % 4 == 0, "test").otherwise("train"))
+    p = Prepared(train=split.filter("split = 'train'"), test=split.filter("split = 'test'"), features=feats, key="id", target="label")
+    got = _discriminant(kind)(p).toPandas().sort_values("id")
+
+    tr = np.array([i for i in range(n) if i % 4 != 0])
+    xt, yt = x[tr], y[tr]
+    classes = np.unique(yt)
+    means = np.array([xt[yt == c].mean(0) for c in classes])
+    counts = np.array([(yt == c).sum() for c in classes], float)
+    eps = 1e-9 * xt.var(0).max()
+    if kind == "lda":
+        within = sum((xt[yt == c] - m).T @ (xt[yt == c] - m) for c, m in zip(classes, means))
+        covs = [within / (len(yt) - len(classes)) + eps * np.eye(3)] * len(classes)
+    else:
+        covs = [np.cov(xt[yt == c].T, ddof=1) + eps * np.eye(3) for c in classes]
+    scores = _gaussian_log_posteriors(x[got["id"].to_numpy()], means, covs, counts / counts.sum())
+    probs = np.exp(scores - scores.max(1, keepdims=True))
+    probs /= probs.sum(1, keepdims=True)
+    assert np.array_equal(got["predicted"].to_numpy(), classes[scores.argmax(1)])
+    assert np.allclose(np.stack(got["score"].to_numpy()), probs, atol=1e-9)
