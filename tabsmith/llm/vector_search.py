@@ -23,6 +23,8 @@ from tabsmith.session import cut_lineage
 #: Most vectors in a packed block, and most pairs of blocks sent to Python at once.
 BLOCK_ROWS = 256
 BATCH_PAIRS = 32
+#: Rows of candidates that a task gathers before it keeps only the best of each query.
+HELD_ROWS = 1 << 19
 KEYS = ["size", "table", "bucket"]
 ENTRY = "size int, table int, bucket bigint, id bigint, vector binary"
 BLOCK = "size int, table int, bucket bigint, ids binary, vectors binary"
@@ -90,9 +92,27 @@ def _blocks(entries: DataFrame) -> DataFrame:
     return entries.repartition(*KEYS).sortWithinPartitions(*KEYS).mapInArrow(_packed, BLOCK)
 
 
+def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest different ids of each query among ``(query, id, distance)`` arrays."""
+    queries, ids, scores = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.lexsort((ids, scores, queries))
+    queries, ids, scores = queries[order], ids[order], scores[order]
+    # Two tables give a pair the same distance, so its copies stand side by side.
+    fresh = np.ones(len(ids), dtype=bool)
+    fresh[1:] = (queries[1:] != queries[:-1]) | (ids[1:] != ids[:-1])
+    queries, ids, scores = queries[fresh], ids[fresh], scores[fresh]
+    keep = np.arange(len(ids)) - np.searchsorted(queries, queries) < k
+    return queries[keep], ids[keep], scores[keep]
+
+
 def _nearest(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    found: list[tuple[np.ndarray, ...]] = []
+    held = 0
+
+    def batch_of(best: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in best], names=["query_id", "id", "score"])
+
     for batch in batches:
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for size, qids, qs, ids, xs in zip(*[batch.column(c).to_pylist() for c in ("size", "query_ids", "queries", "ids", "vectors")], strict=True):
             qids, ids = np.frombuffer(qids, "<i8"), np.frombuffer(ids, "<i8")
             q, x = np.frombuffer(qs, "<f8").reshape(-1, size), np.frombuffer(xs, "<f8").reshape(-1, size)
@@ -102,13 +122,16 @@ def _nearest(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBat
             edge = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
             slack = 1e-9 * ((q**2).sum(axis=1) + (x**2).sum(axis=1).max())
             rows, at = np.nonzero((rough <= (edge + slack)[:, None]) & np.isfinite(rough))
-            exact = np.sqrt(((q[rows] - x[at]) ** 2).sum(axis=1))
-            order = np.lexsort((ids[at], exact, rows))
-            rows, at, exact = rows[order], at[order], exact[order]
-            keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-            found.append((qids[rows[keep]], ids[at[keep]], exact[keep]))
-        columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
-        yield pa.RecordBatch.from_arrays(columns, names=["query_id", "id", "score"])
+            found.append((qids[rows], ids[at], np.sqrt(((q[rows] - x[at]) ** 2).sum(axis=1))))
+            held += len(rows)
+        if held > HELD_ROWS:
+            found = [_best(found, k)]
+            held = len(found[0][0])
+            if held > HELD_ROWS // 2:
+                yield batch_of(found[0])
+                found, held = [], 0
+    if found:
+        yield batch_of(_best(found, k))
 
 
 def nearest_vectors(
