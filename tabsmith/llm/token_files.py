@@ -71,11 +71,11 @@ def _documents(batches: Iterable[pa.RecordBatch], with_ids: bool) -> Iterator[pa
             sizes = row.column("sizes").flatten().to_numpy()
             ids = unpack(row.column("payload")[0].as_py())
             edges = np.concatenate([[0], np.cumsum(sizes)])
-            start = row.column("before")[0].as_py() + edges[:-1]
             raw = memoryview(ids.astype("<u4", copy=False).tobytes())
             sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
-            columns = [row.column("ids").flatten(), pa.array(start, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64())]
-            names = ["id", "start", "n_tokens", "ids_crc32"]
+            place = [pa.array(np.full(len(sizes), row.column(c)[0].as_py(), np.int64)) for c in ("part", "segment")]
+            columns = [*place, row.column("ids").flatten(), pa.array(edges[:-1], pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64())]
+            names = ["part", "segment", "id", "offset", "n_tokens", "ids_crc32"]
             if with_ids:
                 columns.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.view(np.int32))))
                 names.append("tokens")
@@ -95,9 +95,12 @@ def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id", with_ids
     earlier = F.sum("total").over(Window.orderBy("part")) - F.col("total")
     within = F.sum("tokens").over(Window.partitionBy("part").orderBy("segment")) - F.col("tokens")
     starts = table.select("part", "segment", within.alias("within")).join(parts.select("part", earlier.alias("earlier")), "part")
-    placed = table.join(starts.select("part", "segment", (F.col("within") + F.col("earlier")).alias("before")), ["part", "segment"])
-    schema = f"id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint" + (", tokens array<int>" if with_ids else "")
-    return placed.select("ids", "sizes", "payload", "before").mapInArrow(partial(_documents, with_ids=with_ids), schema).withColumnRenamed("id", id_col)
+    schema = f"part bigint, segment bigint, id {kind}, offset bigint, n_tokens bigint, ids_crc32 bigint" + (", tokens array<int>" if with_ids else "")
+    # Payloads are read where they lie; only the documents' figures meet the starts.
+    read = table.select("part", "segment", "ids", "sizes", "payload").mapInArrow(partial(_documents, with_ids=with_ids), schema)
+    start = (F.col("earlier") + F.col("within") + F.col("offset")).alias("start")
+    tokens = ["tokens"] if with_ids else []
+    return read.join(starts, ["part", "segment"]).select(F.col("id").alias(id_col), start, "n_tokens", "ids_crc32", *tokens)
 
 
 def tokens_through_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
