@@ -108,14 +108,14 @@ def radius_pairs(points: DataFrame, pid: str, features: list[str], eps: float) -
     return pairs.filter(F.col("dist") <= F.lit(eps))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: smallest vertex id reachable, by min-label propagation with
     pointer jumping.  ``edges`` are ``(src, dst)`` pairs (both directions are used)."""
     from tabsmith.session import cut_lineage
 
     e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().cache()
     labels = cut_lineage(vertices.select(F.col("id"), F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         proposed = e.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("nl")
         )
@@ -130,5 +130,4 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = jumped.join(labels, ["id", "label"], "left_anti").limit(1).count()
         labels = jumped
         if not changed:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

@@ -28,12 +28,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there; only when it is unset (local runs and
-    tests) a fresh folder under the system temporary directory is taken.
+    A cluster must name a shared folder there.  Only a local session may leave it unset;
+    it gets a fresh folder under the system temporary directory.
     """
     conf = spark.sparkContext.getConf()
     folder = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         folder = tempfile.mkdtemp(prefix="tabsmith-ckpt-")
