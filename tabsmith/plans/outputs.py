@@ -25,7 +25,7 @@ def write_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or scratch_path(spark, "outputs")
     baskets = read_table(spark, data_dir, "baskets")
-    txns, _ = bk.binary_transactions(baskets, "basket_id", PRODUCTS)
+    txns, _ = bk.binary_transactions(baskets, "basket_id", PRODUCTS, min_share=0)
     txns = txns.withColumnRenamed("txn_id", "basket_id")
     write_csv(baskets, out_dir, "baskets")
     write_csv(txns, out_dir, "transactions")

@@ -6,10 +6,9 @@ WRITE_OUTPUTS_SQL = """
 WITH long AS (SELECT basket_id, item FROM (SELECT basket_id, bread, milk, eggs, butter, jam, coffee, sugar, biscuits, apples,
                pasta, tomato_sauce, cheese, rice, truffle_oil FROM baskets)
               UNPIVOT (v FOR item IN (bread, milk, eggs, butter, jam, coffee, sugar, biscuits, apples, pasta, tomato_sauce,
-                                      cheese, rice, truffle_oil)) WHERE v = 1),
-kept AS (SELECT item FROM long GROUP BY item HAVING count(*) >= greatest(1, floor(0.01 * (SELECT count(*) FROM baskets))))
+                                      cheese, rice, truffle_oil)) WHERE v = 1)
 SELECT b.basket_id, coalesce((SELECT array_to_string(list_sort(list(item)), ', ') FROM long l
-                              WHERE l.basket_id = b.basket_id AND item IN (SELECT item FROM kept)), '') AS items_text
+                              WHERE l.basket_id = b.basket_id), '') AS items_text
 FROM baskets b
 """
 
