@@ -515,8 +515,8 @@ class CleaningPlan:
             rows.append(("datetime_features", c, "date parts" + (" with hour" if h else ""), None, None, None))
         for c in self.text_dropped:
             rows.append(("drop_text", c, "dropped", None, None, None))
-        for c, v in self.fills.items():
-            rows.append(("impute", c, f"{self.fill_kinds.get(c, 'fill')} ({v})", None, None, None))
+        for c, kind in self.fill_kinds.items():
+            rows.append(("impute", c, f"{kind} ({self.fills[c]})", None, None, None))
         for c, (lo, hi) in self.fences.items():
             rows.append(("outliers", c, "clip", self.n_outliers.get(c), float(lo), float(hi)))
         seen = set()
@@ -550,15 +550,17 @@ def fit_cleaning(df: DataFrame, target: str | None = None, settings: Settings =
     cur = cur.drop(*plan.text_dropped)
     fill_cols = [c for c in cur.columns if c != key]
     col_roles = {c: roles.get(c, "numeric") for c in fill_cols}
-    fills = fill_values(cur, fill_cols, col_roles).filter(F.col("null_count") > 0).collect()
-    for r in fills:
+    # Rows seen later can have nulls where these have none, so every feature keeps its fill.
+    for r in fill_values(cur, fill_cols, col_roles).collect():
         if r["role"] == "numeric":
-            value = r["median_fill"] if settings.missing_strategy == "median" else r["mean_fill"]
-            plan.fill_kinds[r["column"]] = "median" if settings.missing_strategy == "median" else "mean"
+            kind = "median" if settings.missing_strategy == "median" else "mean"
         else:
-            value = r["mode_fill"]
-            plan.fill_kinds[r["column"]] = "mode"
-        plan.fills[r["column"]] = value
+            kind = "mode"
+        if r["null_count"]:
+            plan.fill_kinds[r["column"]] = kind
+        elif r["column"] == target:
+            continue
+        plan.fills[r["column"]] = r[f"{kind}_fill"]
     cur = cur.select(
         *[
             F.coalesce(col(c), F.lit(plan.fills[c]).cast(cur.schema[c].dataType)).alias(c) if c in plan.fills else col(c)

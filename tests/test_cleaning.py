@@ -67,3 +67,13 @@ def test_auto_clean_is_model_ready(spark, sf001):
 
 def test_knn_imputation_matches_brute_force(spark, sf001):
     assert_matches_sql(jobs.impute_knn(spark, sf001), jobs.IMPUTE_KNN_SQL, sf001)
+
+
+def test_nulls_only_in_later_rows_are_filled(spark):
+    schema = "id long, size double, town string"
+    seen = spark.createDataFrame([(i, float(i % 7), "ab"[i % 3 == 0]) for i in range(60)], schema)
+    later = spark.createDataFrame([(100, None, None), (101, 3.0, "a")], schema)
+    plan = cl.fit_cleaning(seen, key="id")
+    got = plan.transform(later)
+    assert all(None not in row for row in got.collect())
+    assert plan.audit(spark).filter("step = 'impute'").isEmpty()

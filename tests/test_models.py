@@ -114,3 +114,42 @@ def test_discriminant_analysis_equals_numpy(spark, kind):
     probs /= probs.sum(1, keepdims=True)
     assert np.array_equal(got["predicted"].to_numpy(), classes[scores.argmax(1)])
     assert np.allclose(np.stack(got["score"].to_numpy()), probs, atol=1e-9)
+
+
+def _three_groups(spark):
+    """300 rows in three well separated classes, every fourth held out."""
+    from tabsmith.operators.catalogue import Prepared
+
+    rng = np.random.default_rng(3)
+    y = np.arange(300) % 3
+    x = np.array([[0.0, 0.0], [9.0, 0.0], [0.0, 9.0]])[y] + rng.normal(size=(300, 2))
+    rows = [(i, float(y[i]), float(x[i, 0]), float(x[i, 1])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, label double, a double, b double")
+    return Prepared(train=df.filter("id % 4 > 0"), test=df.filter("id % 4 = 0"), features=["a", "b"], key="id", target="label")
+
+
+@pytest.mark.parametrize("model", ["ridge", "knn"])
+def test_three_classes_are_told_apart(spark, model):
+    from tabsmith.operators.catalogue import _knn_classifier, _ridge_classifier
+
+    p = _three_groups(spark)
+    got = (_ridge_classifier if model == "ridge" else _knn_classifier(5))(p).toPandas()
+    truth = got["id"].to_numpy() % 3
+    assert len(got) == 75
+    assert np.array_equal(got["predicted"].to_numpy(), truth)
+    assert np.array_equal(np.stack(got["score"].to_numpy()).argmax(1), truth)
+
+
+def test_polynomial_model_takes_many_features(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from tabsmith.operators.catalogue import Prepared, _polynomial
+
+    x = np.random.default_rng(5).normal(size=(800, 20))
+    y = x[:, 0] ** 2 - 3 * x[:, 1] * x[:, 2] + x[:, 19]
+    names = [f"f{i}" for i in range(20)]
+    df = spark.createDataFrame([(i, float(y[i]), *map(float, x[i])) for i in range(800)], ["id", "label", *names])
+    df = VectorAssembler(inputCols=names, outputCol="features").transform(df)
+    p = Prepared(train=df.filter("id % 4 > 0"), test=df.filter("id % 4 = 0"), features=names, key="id", target="label")
+    got = _polynomial(p).toPandas()
+    assert np.allclose(got["predicted"], y[got["id"]], atol=1e-6)
