@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabsmith.functions.columns import col
 from tabsmith.operators.cleaning import collect_by_column, numeric_summary
 from tabsmith.operators.importance import complete_rows
+from tabsmith.operators.quantiles import exact_quantile, exact_quantiles
 
 # Settings of the rule-based detectors, in reporting order.
 EXACT_METHODS = ["iqr_1.5", "iqr_2.0", "zscore_3.0", "zscore_2.5", "modified_zscore"]
@@ -33,9 +34,8 @@ def rule_scores(df: DataFrame, key: str, features: list[str]) -> DataFrame:
     """
     data = complete_rows(df, features)
     stats = collect_by_column(numeric_summary(data, features))
-    mad_row = data.agg(
-        *[F.percentile(F.abs(col(f).cast("double") - F.lit(stats[f]["median"])), 0.5).alias(f) for f in features]
-    ).first() if features else None
+    deviations = {f: F.abs(col(f).cast("double") - F.lit(stats[f]["median"])) for f in features}
+    mads = exact_quantiles(data, deviations, [0.5], {f: stats[f]["n"] for f in features})
     out = [col(key)]
     for m in (1.5, 2.0):
         dist = []
@@ -66,7 +66,7 @@ def rule_scores(df: DataFrame, key: str, features: list[str]) -> DataFrame:
         out.append((z > t).cast("int").alias(f"flag_{name}"))
     mzs = []
     for f in features:
-        mad = mad_row[f] if mad_row is not None else None
+        mad = mads[f][0] if mads[f] else None
         if mad is None or mad == 0:
             continue
         x = col(f).cast("double")
@@ -112,7 +112,7 @@ def comparison(long: DataFrame, n_rows: int) -> DataFrame:
 
 def percentile_flags(scores: DataFrame, share: float, method: str, key: str) -> DataFrame:
     """Flag rows whose score lies above the ``1 - share`` quantile of scores."""
-    cut = scores.agg(F.percentile("score", 1 - share).alias("c")).first()["c"]
+    cut = exact_quantile(scores, "score", 1 - share)
     return scores.select(
         col(key), F.lit(method).alias("method"), (F.col("score") > F.lit(cut)).cast("int").alias("is_anomaly"), "score"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions.columns import col, kind_of
 from tabsmith.operators.profiling import infer_roles, value_counts
+from tabsmith.operators.quantiles import exact_quantiles
 from tabsmith.settings import DEFAULTS, Settings
 
 # Text forms read as true and false when a boolean column is encoded.
@@ -41,7 +42,7 @@ def role_columns(df: DataFrame, role: str = "numeric", exclude: tuple = (), sett
 
 
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Long table of per-column statistics over non-null values, in one aggregate.
+    """Long table of per-column statistics over non-null values, one row per column.
 
     Columns: column, position, n, nulls, mean, std (sample), std_pop, min, max,
     q1, median, q3 (exact, linear interpolation).
@@ -55,7 +56,6 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     items = []
     for i, c in enumerate(columns):
         x = col(c).cast("double")
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         items.append(
             F.struct(
                 F.lit(c).alias("column"),
@@ -67,12 +67,13 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
                 F.stddev_pop(x).alias("std_pop"),
                 F.min(x).alias("min"),
                 F.max(x).alias("max"),
-                q[0].alias("q1"),
-                q[1].alias("median"),
-                q[2].alias("q3"),
             )
         )
-    return df.agg(F.array(*items).alias("s")).select(F.inline("s"))
+    moments = df.agg(F.array(*items).alias("s")).select(F.inline("s")).collect()
+    counts = {r["column"]: r["n"] for r in moments}
+    quartiles = exact_quantiles(df, {c: col(c) for c in columns}, [0.25, 0.5, 0.75], counts)
+    rows = [(*r, *(quartiles[r["column"]] or (None, None, None))) for r in moments]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def collect_by_column(stats: DataFrame) -> dict[str, dict]:
@@ -307,7 +308,7 @@ def remove_outliers(df: DataFrame, columns: list[str], multiplier: float = 1.5)
     current = df
     for c in columns:
         x = col(c).cast("double")
-        q = current.agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()["q"]
+        q = exact_quantiles(current, {c: x}, [0.25, 0.75])[c]
         if q is None:
             continue
         lo, hi = q[0] - multiplier * (q[1] - q[0]), q[1] + multiplier * (q[1] - q[0])

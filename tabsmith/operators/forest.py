@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions.columns import col
 from tabsmith.operators import linear as lin
+from tabsmith.operators.quantiles import exact_quantile
 
 EULER = 0.5772156649015329
 
@@ -140,7 +141,7 @@ def robust_distances(df: DataFrame, key: str, features: list[str], steps: int =
                 if inv[i, j] != 0:
                     d2 = d2 + F.lit(float(inv[i, j])) * (col(a) - F.lit(float(g.means[i]))) * (col(b) - F.lit(float(g.means[j])))
         scored = data.withColumn("score", F.sqrt(F.greatest(d2, F.lit(0.0))))
-        cut = scored.agg(F.percentile("score", support)).first()[0]
+        cut = exact_quantile(scored, "score", support)
         if prev is not None and abs(cut - prev) <= 1e-9 * max(abs(prev), 1.0):
             break
         prev = cut
@@ -148,26 +149,36 @@ def robust_distances(df: DataFrame, key: str, features: list[str], steps: int =
     return scored.select(key, "score")
 
 
-def kernel_boundary_scores(df: DataFrame, key: str, features: list[str], landmarks: int = 200, seed: int = 42) -> DataFrame:
-    """``(key, score)``: one minus the mean RBF similarity (gamma = 1/p) of a row to a
-    bounded, hashed landmark sample of the rows; large outside the data's support."""
-    from tabsmith.functions.hashing import hash_fraction
+def kernel_boundary_scores(df: DataFrame, key: str, features: list[str], waves: int = 2048, seed: int = 42) -> DataFrame:
+    """``(key, score)``: one minus the mean RBF similarity (gamma = 1/p) of a row to all rows;
+    large outside the data's support.
 
+    The kernel is written as a product of ``waves`` random cosine features, so the mean over
+    all rows is one vector of that length, summed per partition.
+    """
     z = lin.standardized(df, lin.standardize_params(df, features), [key]).cache()
-    n = z.count()
-    share = min(1.0, 2.0 * landmarks / max(n, 1))
-    # The landmark set is the ``landmarks`` rows with the smallest hash: a bounded, seeded sample.
-    h = hash_fraction(col(key), seed)
-    marks = z.filter(h < share).orderBy(h).limit(landmarks).select(*features).toPandas().to_numpy(dtype=float)
-    gamma = 1.0 / len(features)
-    bc = z.sparkSession.sparkContext.broadcast(marks)
+    rng = np.random.default_rng(seed)
+    slopes = rng.normal(scale=math.sqrt(2.0 / len(features)), size=(len(features), waves))
+    shifts = rng.uniform(0, 2 * math.pi, waves)
+
+    def cosines(pdf):
+        x = pdf[features].to_numpy(dtype=float)
+        for s in range(0, len(x), 1024):
+            yield np.cos(x[s:s + 1024] @ slopes + shifts)
+
+    def add_up(batches):
+        total, n = np.zeros(waves), 0
+        for pdf in batches:
+            total += sum((c.sum(axis=0) for c in cosines(pdf)), np.zeros(waves))
+            n += len(pdf)
+        yield pd.DataFrame({"wave": np.arange(waves), "total": total, "n": n})
+
+    sums = z.mapInPandas(add_up, "wave int, total double, n long").groupBy("wave").agg(F.sum("total").alias("t"), F.sum("n").alias("n"))
+    means = np.array([r["t"] / max(r["n"], 1) for r in sums.orderBy("wave").collect()])
 
     def score(batches):
-        m = bc.value
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            d2 = ((x[:, None, :] - m[None, :, :]) ** 2).sum(axis=2)
-            sim = np.exp(-gamma * d2).mean(axis=1)
-            yield pd.DataFrame({key: pdf[key], "score": 1.0 - sim})
+            near = [2.0 * (c @ means) / waves for c in cosines(pdf)]
+            yield pd.DataFrame({key: pdf[key], "score": 1.0 - np.concatenate(near) if near else np.zeros(0)})
 
     return z.mapInPandas(score, f"{key} long, score double")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsmith.functions.columns import col
+from tabsmith.operators.quantiles import exact_quantiles
 
 INF = float("inf")
 
@@ -89,9 +90,8 @@ def anova_scores(df: DataFrame, target: str, features: list[str]) -> DataFrame:
 
 def decile_edges(df: DataFrame, columns: list[str]) -> dict[str, list[float]]:
     """Exact 0.1..0.9 quantiles of each column, tied edges merged."""
-    qs = F.array(*[F.lit(q / 10) for q in range(1, 10)])
-    r = df.agg(*[F.percentile(col(c).cast("double"), qs).alias(c) for c in columns]).first()
-    return {c: sorted(set(r[c] or [])) for c in columns}
+    found = exact_quantiles(df, {c: col(c) for c in columns}, [q / 10 for q in range(1, 10)])
+    return {c: sorted(set(found[c] or [])) for c in columns}
 
 
 def binned(x, edges: list[float]):

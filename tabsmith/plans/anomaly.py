@@ -204,7 +204,7 @@ def anomaly_elliptic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_one_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kernel boundary around complete listings (RBF, gamma 1/p, hashed landmarks); about 5% outside."""
+    """Kernel boundary around complete listings (RBF, gamma 1/p, mean similarity to all of them); about 5% outside."""
     from tabsmith.operators.forest import kernel_boundary_scores
 
     scores = kernel_boundary_scores(_complete_listings(spark, data_dir), "listing_id", ANOMALY_FEATURES).cache()

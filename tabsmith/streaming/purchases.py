@@ -15,10 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsmith.operators.quantiles import exact_quantiles
+
 
 def fit_fences(purchases: DataFrame, multiplier: float = 1.5) -> tuple[float, float]:
     distinct = purchases.dropDuplicates(["purchase_id"]).filter(F.col("total").isNotNull())
-    q = distinct.agg(F.percentile("total", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()["q"]
+    q = exact_quantiles(distinct, {"total": F.col("total")}, [0.25, 0.75])["total"]
     iqr = q[1] - q[0]
     return q[0] - multiplier * iqr, q[1] + multiplier * iqr
 
