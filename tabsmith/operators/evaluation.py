@@ -258,3 +258,52 @@ def grand_ranking(pred: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("task").orderBy(F.col("score").desc_nulls_last(), F.col("model").asc())
     return j.withColumn("rank", F.row_number().over(w))
+
+
+def family_votes(pred: DataFrame) -> DataFrame:
+    """Votes over all models of each family, as predictions of the models vote_hard, vote_soft
+    and vote_mean: ``(family, task, model, row_id, actual, predicted)``.
+
+    Every row of a family appears for each of its votes; without a vote ``predicted`` is null.
+    Ties go to the smallest class.
+    """
+    keys = ["family", "task", "row_id"]
+    cells = pred.select(*keys, F.posexplode("score").alias("cls", "p")).groupBy(*keys, "cls").agg(F.round(F.avg("p"), 9).alias("p"))
+    soft = cells.groupBy(*keys).agg(F.max_by("cls", F.struct(F.col("p"), -F.col("cls"))).cast("double").alias("vote_soft"))
+    rows = pred.groupBy(*keys).agg(
+        F.min("actual").alias("actual"), F.mode("predicted", True).alias("vote_hard"), F.avg("predicted").alias("vote_mean")
+    ).join(soft, keys, "left")
+
+    def votes(*names):
+        return F.array(*[F.struct(F.lit(n).alias("model"), F.col(n).alias("predicted")) for n in names])
+
+    chosen = F.when(F.col("task") == "regression", votes("vote_mean")).otherwise(votes("vote_hard", "vote_soft"))
+    return rows.select(*keys, "actual", F.explode(chosen).alias("v")).select("family", "task", "v.model", "row_id", "actual", "v.predicted")
+
+
+def family_ranking(pred: DataFrame) -> DataFrame:
+    """Logged models and votes per family: ``(family, phase, model, metric, score)``; a failed one has no score."""
+    pred = pred.withColumn("family", F.substring_index("model", "_", 1))
+    columns = ["family", "task", "model", "row_id", "actual", "predicted"]
+    both = pred.select(*columns, F.lit("individual").alias("phase")).unionByName(
+        family_votes(pred).withColumn("phase", F.lit("ensemble"))
+    )
+    named = both.withColumn("model", F.concat_ws("/", "family", "phase", "model"))
+    part = F.split("model", "/", 3)
+    return grand_ranking(named).select(part[0].alias("family"), part[1].alias("phase"), part[2].alias("model"), "metric", "score")
+
+
+def phase_summary(ranking: DataFrame) -> DataFrame:
+    """Per family and phase: models, failures, the best, the quartiles of scores and whether the phase won."""
+    best = F.min_by("model", F.when(F.col("score").isNotNull(), F.struct(-F.col("score"), F.col("model"))))
+    out = ranking.groupBy("family", "phase").agg(
+        F.first("metric").alias("metric"),
+        F.count(F.lit(1)).alias("n_models"),
+        F.count_if(F.col("score").isNull()).alias("n_failed"),
+        best.alias("best_model"),
+        F.max("score").alias("best_score"),
+        # A family has few models, so the exact quartiles of their scores are cheap.
+        *[F.percentile("score", q).alias(name) for name, q in (("q1_score", 0.25), ("median_score", 0.5), ("q3_score", 0.75))],
+    )
+    order = Window.partitionBy("family").orderBy(F.col("best_score").desc_nulls_last(), F.col("phase").desc())
+    return out.withColumn("won", F.col("best_score").isNotNull() & (F.row_number().over(order) == 1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions.columns import conform
 from tabsmith.operators import anomaly as an
+from tabsmith.session import scratch_path
 from tabsmith.sources.reports import write_csv
 from tabsmith.sources.tables import read_table
 
@@ -138,13 +139,13 @@ ANOMALY_COMPARISON_COLUMNS = "method string, n_anomalies bigint, pct_anomalies d
 
 
 def anomaly_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Anomalies found by each rule-based setting, ascending; written with the consensus list when asked."""
+    """Anomalies found by each rule-based setting, ascending; written with the consensus list."""
     long = _exact_long(spark, data_dir).cache()
     n = long.select("listing_id").distinct().count()
     out = conform(an.comparison(long, n).orderBy("n_anomalies", "method"), ANOMALY_COMPARISON_COLUMNS)
-    if out_dir:
-        write_csv(out, out_dir, "anomaly_comparison")
-        write_csv(an.consensus(long, "listing_id", len(an.EXACT_METHODS)), out_dir, "anomaly_consensus")
+    out_dir = out_dir or scratch_path(spark, "anomaly_comparison")
+    write_csv(out, out_dir, "anomaly_comparison")
+    write_csv(an.consensus(long, "listing_id", len(an.EXACT_METHODS)), out_dir, "anomaly_consensus")
     return out
 
 
@@ -162,8 +163,8 @@ def anomaly_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "listing_id", *[F.col("flag_" + m.replace(".", "_")).alias("anomaly_" + m.replace(".", "_")) for m in an.EXACT_METHODS]
     )
     out = conform(lst.join(flags, "listing_id"), ANOMALY_FLAGS_COLUMNS)
-    if out_dir:
-        write_csv(out, out_dir, "anomaly_flags")
+    out_dir = out_dir or scratch_path(spark, "anomaly_flags")
+    write_csv(out, out_dir, "anomaly_flags")
     return out
 
 

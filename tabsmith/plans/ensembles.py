@@ -9,6 +9,7 @@ from tabsmith.functions.columns import conform
 from tabsmith.operators import catalogue as cat
 from tabsmith.operators import ensembles as en
 from tabsmith.operators import evaluation as ev
+from tabsmith.session import scratch_path
 from tabsmith.sources.reports import write_csv
 from tabsmith.sources.tables import read_table
 
@@ -34,10 +35,10 @@ def ensemble_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None
     best = Window.orderBy(F.col("r2").desc_nulls_last(), "model")
     both = both.withColumn("won", F.row_number().over(best) == 1).orderBy(F.col("r2").desc_nulls_last(), "model")
     out = conform(both, ENSEMBLE_LEADERBOARD_COLUMNS)
-    if out_dir:
-        write_csv(base, out_dir, "base_predictions")
-        write_csv(out.filter(F.col("source") == "ensemble"), out_dir, "ensemble_leaderboard")
-        write_csv(out, out_dir, "ensemble_vs_individual")
+    out_dir = out_dir or scratch_path(spark, "ensemble_leaderboard")
+    write_csv(base, out_dir, "base_predictions")
+    write_csv(out.filter(F.col("source") == "ensemble"), out_dir, "ensemble_leaderboard")
+    write_csv(out, out_dir, "ensemble_vs_individual")
     return out
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions.columns import conform
 from tabsmith.operators import profiling as prof
+from tabsmith.session import scratch_path
 from tabsmith.sources.reports import write_report
 from tabsmith.sources.tables import read_table
 
@@ -84,8 +85,8 @@ ORDER BY r.pos
 def column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Metadata of every accounts column; written as a JSON report when ``out_dir`` is given."""
     out = conform(prof.column_profile(read_table(spark, data_dir, "accounts")), COLUMN_PROFILE_COLUMNS)
-    if out_dir:
-        write_report(out, out_dir, "metadata")
+    out_dir = out_dir or scratch_path(spark, "column_profile")
+    write_report(out, out_dir, "metadata")
     return out
 
 

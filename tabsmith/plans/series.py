@@ -121,3 +121,17 @@ def forecast_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and 3/5/7-point moving-average forecasts of each meter's held-out fifth, with errors."""
     split = ts.temporal_split(_resampled(spark, data_dir), KEY)
     return conform(ts.forecast_errors(ts.baseline_forecasts(split, KEY), KEY), FORECAST_BASELINES_COLUMNS)
+
+
+DETECT_SERIES_COLUMNS = "table_name string, is_timeseries boolean, datetime_columns string, value_columns string, reason string"
+TABLES = ["accounts", "purchases", "baskets", "meter_readings", "listings"]
+
+
+def detect_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables can be forecast, with their time columns and numeric columns."""
+    rows = []
+    for name in TABLES:
+        times, values = ts.series_columns(read_table(spark, data_dir, name))
+        reason = "no_datetime_column" if not times else "no_numeric_columns" if not values else None
+        rows.append((name, reason is None, ", ".join(times), ", ".join(values), reason))
+    return spark.createDataFrame(rows, DETECT_SERIES_COLUMNS)
