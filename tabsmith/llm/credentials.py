@@ -82,14 +82,14 @@ def find_credentials(
     owner_col: str = "source",
     repository_col: str = "doc_id",
     example_owners: int = 3,
-    example_repositories: int = 10,
 ) -> DataFrame:
     """Per row of ``docs``: ``id_col`` and ``credentials``, an array of spans with their verdicts.
 
     A span has kind, start, end (code points, end exclusive), the numbers of distinct owners
     and repositories that hold the same value, and a verdict: ``example`` from
-    ``example_owners`` owners or ``example_repositories`` repositories on, else ``live`` if
-    the value looks random, else ``weak``.  Opaque spans are only reported when live.
+    ``example_owners`` owners on, else ``live`` if the value looks random, else ``weak``.
+    However many repositories of fewer owners hold a value, it is no example: owners copy
+    their own keys.  Opaque spans are only reported when live.
 
     Null or empty texts give an empty array.  Null owners and repositories aren't counted.
     Repeated rows each get their own result row.  Other columns of ``docs`` are left out.
@@ -103,8 +103,7 @@ def find_credentials(
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
     each = found.filter(F.size("found") > 0).select("row", "id", "owner", "repository", F.explode("found").alias("c")).select("row", "id", "owner", "repository", "c.*")
     spread = each.groupBy("digest").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
-    copied = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
-    verdict = F.when(copied, "example").when(F.col("random"), "live").otherwise("weak")
+    verdict = F.when(F.col("owners") >= example_owners, "example").when(F.col("random"), "live").otherwise("weak")
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     judged = each.join(spread, "digest").withColumn("verdict", verdict).withColumn("rank", rank)
     spans = (

@@ -72,6 +72,15 @@ def test_credentials_keep_base_spans_and_tell_examples_from_live_ones(spark):
     assert masked[4] == "[credential]' end" and masked[2] == shared
 
 
+def test_a_key_in_many_files_of_one_owner_is_live(spark):
+    # An invented key that one owner has in twelve files, and another has in one.
+    key = "AKIA" + "Q7R2M5X9" * 2
+    docs = spark.createDataFrame([(i, f"{i} {key}", "b" if i == 11 else "a") for i in range(13)], "doc_id long, text string, source string")
+    spans = [s for r in credentials.find_credentials(docs).collect() for s in r["credentials"]]
+    assert [(s["owners"], s["repositories"], s["verdict"]) for s in spans] == [(2, 13, "live")] * 13
+    assert credentials.mask_live_credentials(docs).filter(F.col("text").contains(key)).isEmpty()
+
+
 def test_pieces_equal_the_library_and_span_the_text(spark, odd_docs):
     library = SentencePieceProcessor(model_file=PIECES)
     for r in pieces.encode_pieces(odd_docs.select("text", F.col("text").alias("doc_id")), PIECES).collect():
