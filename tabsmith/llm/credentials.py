@@ -27,6 +27,8 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
+#: Bits of six different characters, the shortest assigned value, less a little.
+RANDOM_BITS = 15
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}")
 
 
@@ -36,8 +38,13 @@ def entropy(value: str) -> float:
     return -sum(c / n * math.log2(c / n) for c in Counter(value).values())
 
 
-def looks_random(value: str) -> bool:
-    return entropy(value) >= 2.5 and any(c.isdigit() for c in value)
+def looks_random(kind: str, value: str) -> bool:
+    """Whether a value that few owners hold can be a real secret.
+
+    Access keys always can.  Others need ``RANDOM_BITS`` in all their characters together,
+    whatever these are: plain words that follow "password:" are held by many owners.
+    """
+    return kind == "access" or entropy(value) * len(value) >= RANDOM_BITS
 
 
 def candidates(text: str) -> list[tuple[str, int, int, str]]:
@@ -66,7 +73,7 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         rows = [
             [
-                {"kind": k, "start": s, "end": e, "digest": int.from_bytes(hashlib.sha256(v.encode()).digest()[:8], "little", signed=True), "random": looks_random(v)}
+                {"kind": k, "start": s, "end": e, "digest": int.from_bytes(hashlib.sha256(v.encode()).digest()[:8], "little", signed=True), "random": looks_random(k, v)}
                 for k, s, e, v in candidates(text)
             ]
             for text in part.column("text").to_pylist()

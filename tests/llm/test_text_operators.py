@@ -81,6 +81,14 @@ def test_a_key_in_many_files_of_one_owner_is_live(spark):
     assert credentials.mask_live_credentials(docs).filter(F.col("text").contains(key)).isEmpty()
 
 
+def test_credentials_without_digits_are_live(spark):
+    # Invented credentials of letters and punctuation, and a placeholder.
+    texts = ["password = Kv-hTz.wQpLm", "AKIA" + "QWERTZUIOPASDFGH", "password = xxxxxxxxxxxx"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: [(s["kind"], s["verdict"]) for s in r["credentials"]] for r in credentials.find_credentials(docs).collect()}
+    assert found == {0: [("assign", "live")], 1: [("access", "live")], 2: [("assign", "weak")]}
+
+
 def test_pieces_equal_the_library_and_span_the_text(spark, odd_docs):
     library = SentencePieceProcessor(model_file=PIECES)
     for r in pieces.encode_pieces(odd_docs.select("text", F.col("text").alias("doc_id")), PIECES).collect():
