@@ -3,15 +3,14 @@
 A source with weight ``w`` must have had between ``w * t`` less one and ``w * t`` plus one
 blocks after ``t`` turns.  Its block ``i`` is therefore released at turn ``floor(i / w)`` and
 due by ``ceil((i + 1) / w)``, and each turn goes to the released block that is due first.
-Weights are whole turns of a fixed cycle, so the turns of one cycle give those of every later
-one by arithmetic: no step walks through the documents one after another.
+Releases and deadlines come from the exact weights, so no error adds up however long the
+mixture is.  The schedule takes one step for each block, not for each document.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,84 +24,54 @@ from tabsmith.llm.texts import id_type
 PIECE_BITS = 12
 
 
-def whole_turns(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
-    """Turns of each source in a cycle of at least ``cycle``: its share, rounded, one at least."""
-    names = sorted(weights)
-    cycle = max(cycle, 2 * len(names))
-    total = sum(weights.values())
-    exact = {n: weights[n] / total * cycle for n in names}
-    turns = {n: max(1, int(exact[n])) for n in names}
-    while (left := cycle - sum(turns.values())) != 0:
-        step = 1 if left > 0 else -1
-        open_ = [n for n in names if step > 0 or turns[n] > 1]
-        turns[max(open_, key=lambda n: (step * (exact[n] - turns[n]), n))] += step
+def whole_weights(weights: Mapping[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the proportions of ``weights``."""
+    ratios = {n: float(w).as_integer_ratio() for n, w in weights.items()}
+    common = max((d for _, d in ratios.values()), default=1)
+    return {n: a * (common // d) for n, (a, d) in ratios.items()}
+
+
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, np.ndarray]:
+    """The turns of each source's blocks, by earliest deadline among released blocks.
+
+    When a source runs out, the schedule of the others starts anew, so they share its turns
+    by weight.
+    """
+    exact = whole_weights({n: weights[n] for n, b in blocks.items() if b > 0})
+    turns = {n: np.empty(blocks[n], dtype=np.int64) for n in exact}
+    done = dict.fromkeys(exact, 0)
+    now = 0
+    while exact:
+        start, total, first = now, sum(exact.values()), {n: done[n] for n in exact}
+        later = [(0, n, 0) for n in sorted(exact)]
+        ready: list[tuple[int, str, int]] = []
+        ended = None
+        while ended is None:
+            while later and later[0][0] <= now - start:
+                _, n, i = heapq.heappop(later)
+                heapq.heappush(ready, (-(-(i + 1) * total // exact[n]), n, i))
+            _, n, i = heapq.heappop(ready)
+            turns[n][first[n] + i] = now
+            done[n] += 1
+            now += 1
+            if done[n] == blocks[n]:
+                ended = n
+            else:
+                heapq.heappush(later, ((i + 1) * total // exact[n], n, i + 1))
+        del exact[ended]
     return turns
 
 
-def cycle_slots(turns: Mapping[str, int]) -> dict[str, np.ndarray]:
-    """The turns of one cycle that go to each source, by earliest deadline among released blocks."""
-    cycle = sum(turns.values())
-    slots: dict[str, list[int]] = {n: [] for n in turns}
-    later = [(0, n, 0) for n in sorted(turns)]
-    ready: list[tuple[int, str, int]] = []
-    for now in range(cycle):
-        while later and later[0][0] <= now:
-            _, n, i = heapq.heappop(later)
-            heapq.heappush(ready, (-(-(i + 1) * cycle // turns[n]), n, i))
-        _, n, i = heapq.heappop(ready)
-        slots[n].append(now)
-        if i + 1 < turns[n]:
-            heapq.heappush(later, ((i + 1) * cycle // turns[n], n, i + 1))
-    return {n: np.array(s, dtype=np.int64) for n, s in slots.items()}
-
-
-@dataclass(frozen=True)
-class Phase:
-    """A stretch of turns with one set of sources: where it starts, and each source's first block in it."""
-
-    start: int
-    cycle: int
-    slots: dict[str, np.ndarray]
-    first: dict[str, int]
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], cycle: int = 1000) -> list[Phase]:
-    """Phases that place every block; when a source runs out the others share its turns by weight."""
-    left = {n: b for n, b in blocks.items() if b > 0}
-    done = dict.fromkeys(left, 0)
-    phases, start = [], 0
-    while left:
-        slots = cycle_slots(whole_turns({n: weights[n] for n in left}, cycle))
-        length = sum(map(len, slots.values()))
-        ends = {n: (left[n] - 1) // len(s) * length + int(s[(left[n] - 1) % len(s)]) + 1 for n, s in slots.items()}
-        end = min(ends.values())
-        phases.append(Phase(start, length, slots, {n: done[n] for n in left}))
-        for n, s in slots.items():
-            used = end // length * len(s) + int(np.searchsorted(s, end % length))
-            done[n] += used
-            left[n] -= used
-        left = {n: b for n, b in left.items() if b > 0}
-        start += end
-    return phases
-
-
-def block_turns(phases: list[Phase], source: str, block: np.ndarray) -> np.ndarray:
+def block_turns(turns: Mapping[str, np.ndarray], source: str, block: np.ndarray) -> np.ndarray:
     """Turn of each block number of one source."""
-    own = [p for p in phases if source in p.first]
-    at = np.searchsorted(np.array([p.first[source] for p in own]), block, side="right") - 1
-    out = np.empty(len(block), dtype=np.int64)
-    for k, p in enumerate(own):
-        here = at == k
-        i, s = block[here] - p.first[source], p.slots[source]
-        out[here] = p.start + i // len(s) * p.cycle + s[i % len(s)]
-    return out
+    return turns[source][block]
 
 
-def _place(frames: Iterator[pd.DataFrame], phases: list[Phase]) -> Iterator[pd.DataFrame]:
+def _place(frames: Iterator[pd.DataFrame], turns: Mapping[str, np.ndarray]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         turn = np.zeros(len(frame), dtype=np.int64)
         for source, rows in frame.groupby("source").indices.items():
-            turn[rows] = block_turns(phases, source, frame["block"].to_numpy()[rows])
+            turn[rows] = block_turns(turns, source, frame["block"].to_numpy()[rows])
         yield frame.assign(turn=turn)
 
 
@@ -118,7 +87,6 @@ def mix_sources(
     source_col: str = "source",
     block_rows: int = 50,
     power: float = 0.5,
-    cycle: int = 1000,
 ) -> DataFrame:
     """Per row of ``docs``: ``id_col``, ``source``, ``block`` of its source, ``turn`` and ``position``.
 
@@ -129,7 +97,8 @@ def mix_sources(
 
     Without ``weights`` they are the row counts to the ``power``; a source that ``weights``
     lacks, or has at 0 or less, gets a thousandth of the smallest positive weight.  A null
-    source counts as the source "".  Only one count per source reaches the driver.
+    source counts as the source "".  Only one count per source reaches the
+    driver, which holds eight bytes for each block.
     """
     order = F.xxhash64(F.col(id_col), F.lit(7))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"), order.alias("order"))
@@ -139,14 +108,14 @@ def mix_sources(
     wanted = dict(weights) if weights else flattened_weights(counts, power)
     least = min([w for w in wanted.values() if w > 0], default=1.0) / 1000
     wanted = {n: wanted[n] if wanted.get(n, 0) > 0 else least for n in counts}
-    phases = schedule({n: -(-c // block_rows) for n, c in counts.items()}, wanted, cycle)
+    turns = schedule({n: -(-c // block_rows) for n, c in counts.items()}, wanted)
 
     before = F.sum("n").over(Window.partitionBy("source").orderBy("piece")) - F.col("n")
     starts = sizes.select("source", "piece", before.alias("before"))
     inside = F.row_number().over(Window.partitionBy("source", "piece").orderBy("order", "id")) - 1
     ranked = rows.withColumn("inside", inside).join(starts, ["source", "piece"]).withColumn("rank", F.col("before") + F.col("inside"))
     blocks = ranked.select("id", "source", F.expr(f"rank div {block_rows}").alias("block"), (F.col("rank") % block_rows).alias("step"))
-    placed = blocks.mapInPandas(partial(_place, phases=phases), f"id {id_type(docs, id_col)}, source string, block bigint, step bigint, turn bigint")
+    placed = blocks.mapInPandas(partial(_place, turns=turns), f"id {id_type(docs, id_col)}, source string, block bigint, step bigint, turn bigint")
     return placed.select(F.col("id").alias(id_col), "source", "block", "turn", (F.col("turn") * block_rows + F.col("step")).alias("position"))
 
 

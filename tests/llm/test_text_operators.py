@@ -170,6 +170,18 @@ def test_mixture_stays_within_a_block_of_every_weight():
         assert np.abs(seen - weights[n] / 10 * np.arange(1, first_out)).max() < 1
 
 
+def test_long_mixtures_stay_within_a_block_of_weights_that_fill_no_round_cycle():
+    blocks = {"large": 80_000, **{f"s{i:02}": 8_400 for i in range(19)}}
+    weights = mixing.flattened_weights(blocks, 0.5)
+    schedule = mixing.schedule(blocks, weights)
+    turns = {n: mixing.block_turns(schedule, n, np.arange(b)) for n, b in blocks.items()}
+    assert sorted(np.concatenate(list(turns.values())).tolist()) == list(range(sum(blocks.values())))
+    passed = np.arange(1, min(t.max() for t in turns.values()))
+    for n, t in turns.items():
+        seen = np.searchsorted(t, passed, side="left")
+        assert np.abs(seen - weights[n] / sum(weights.values()) * passed).max() < 1
+
+
 def test_nearest_vectors_reach_the_recall_and_measure_exactly(spark):
     rng = np.random.default_rng(5)
     made = rng.standard_normal((3000, 16))
