@@ -3,7 +3,8 @@
 Every vector is hashed into one bucket of each table.  A query visits its own bucket and the
 perturbed ones likeliest to hold its neighbours; all vectors found there are ranked by their
 exact distance.  Vectors and queries of a bucket meet as packed blocks, so distances are
-matrix products and no pair of rows is ever written out.
+matrix products and no pair of rows is ever written out.  Queries that find too few there
+are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ BLOCK_ROWS = 256
 BATCH_PAIRS = 32
 #: Rows of candidates that a task gathers before it keeps only the best of each query.
 HELD_ROWS = 1 << 19
+#: Vectors that meet the queries in one group when a search goes through all of them.
+PART_ROWS = 4096
 KEYS = ["size", "table", "bucket"]
 ENTRY = "size int, table int, bucket bigint, id bigint, vector binary"
 BLOCK = "size int, table int, bucket bigint, ids binary, vectors binary"
@@ -134,6 +137,25 @@ def _nearest(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBat
         yield batch_of(_best(found, k))
 
 
+def _meet(index: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """``(query_id, id, score)`` with the ``k`` nearest of each query among the entries that share its keys."""
+    asked = _blocks(visits).withColumnsRenamed({"ids": "query_ids", "vectors": "queries"})
+    met = _blocks(index).join(asked, KEYS).select("size", "query_ids", "queries", "ids", "vectors")
+    with arrow_rows(index.sparkSession, BATCH_PAIRS):
+        return cut_lineage(met.mapInArrow(partial(_nearest, k=k), "query_id bigint, id bigint, score double"))
+
+
+def _meet_all(index: DataFrame, queries: DataFrame, counts: dict[int, int], k: int) -> DataFrame:
+    """As :func:`_meet`, with every vector of a query's length; both have one entry for each id.
+
+    The vectors are dealt by id into parts of about ``PART_ROWS``, and each query visits all.
+    """
+    parts = F.element_at(F.create_map(*[F.lit(x) for size, n in counts.items() for x in (size, -(-n // PART_ROWS))]), F.col("size"))
+    dealt = index.withColumn("bucket", F.pmod(F.xxhash64("id"), parts.cast("long")))
+    visits = queries.withColumn("bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)))
+    return _meet(dealt, visits, k)
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -145,7 +167,7 @@ def nearest_vectors(
     width: float = 4.0,
     probes: int = 120,
 ) -> DataFrame:
-    """The ``k`` nearest other rows found for each row where ``is_query`` holds.
+    """The ``k`` nearest other rows found for each row where ``is_query`` holds, or all if there are fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``id_col`` and ``score``, the Euclidean distance in
     double precision; equal distances go to the smaller id.  Null and zero vectors and those
@@ -156,22 +178,24 @@ def nearest_vectors(
     Of identical vectors only the ``k + 1`` with the least ids can appear in any answer, so
     only those are indexed and a vector that fills half the table costs nothing extra.
     """
-    spark = vectors.sparkSession
     values = F.col(vector_col).cast("array<double>")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), values.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.filter(usable(F.col("vector")) & F.col("id").isNotNull())
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.sqrt(F.avg(squares)).alias("length")).collect()
+    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.sqrt(F.avg(squares)).alias("length"), F.count("*").alias("n")).collect()
     hashing = {r["size"]: StableHash(r["size"], tables, projections, width * r["length"], probes) for r in lengths}
 
     copies = Window.partitionBy("vector").orderBy("id")
     distinct = rows.dropDuplicates(["id"]).select("id", "vector").withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     index = distinct.select("id", "vector").mapInArrow(partial(_entries, hashing=hashing, probes=False), ENTRY)
-    visits = rows.filter("asks").dropDuplicates(["id"]).select("id", "vector").mapInArrow(partial(_entries, hashing=hashing, probes=True), ENTRY)
-    asked = _blocks(visits).withColumnsRenamed({"ids": "query_ids", "vectors": "queries"})
-    met = _blocks(index).join(asked, KEYS).select("size", "query_ids", "queries", "ids", "vectors")
-    with arrow_rows(spark, BATCH_PAIRS):
-        near = cut_lineage(met.mapInArrow(partial(_nearest, k=k), "query_id bigint, id bigint, score double"))
+    asking = rows.filter("asks").dropDuplicates(["id"]).select("id", "vector")
+    near = _meet(index, asking.mapInArrow(partial(_entries, hashing=hashing, probes=True), ENTRY), k)
+
+    full = near.groupBy(F.col("query_id").alias("id")).agg(F.countDistinct("id").alias("n")).filter(F.col("n") >= k)
+    short = cut_lineage(asking.join(full, "id", "left_anti"))
+    if not short.isEmpty():
+        queries = short.mapInArrow(partial(_entries, hashing=hashing, probes=False), ENTRY)
+        near = near.unionByName(_meet_all(index.filter("table = 0"), queries.filter("table = 0"), {r["size"]: r["n"] for r in lengths}, k))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     best = near.dropDuplicates(["query_id", "id"]).withColumn("rank", place).filter(F.col("rank") <= k)
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -202,6 +202,23 @@ def test_nearest_vectors_reach_the_recall_and_measure_exactly(spark):
     assert got[100] == list(range(10))
 
 
+def test_queries_with_few_vectors_in_reach_find_them_all(spark):
+    rng = np.random.default_rng(8)
+    # Six vectors of one length, and a far group of another length in which each stands alone.
+    few, wide = rng.standard_normal((6, 64)), rng.standard_normal((5000, 48)) * np.geomspace(1, 1e4, 5000)[:, None]
+    made = {i: v for i, v in enumerate([*few, *wide])}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in made.items()], "vec_id long, embedding array<double>")
+    asked = [*range(6), *range(1005, 5006, 1000), 5005]
+    got = {}
+    for r in vector_search.nearest_vectors(table, F.col("vec_id").isin(asked)).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    for q in asked[:6]:
+        assert got[q] == sorted(set(range(6)) - {q}, key=lambda i: np.linalg.norm(few[i] - few[q]))
+    assert {len(got[q]) for q in asked[6:]} == {10}
+    far = np.linalg.norm(wide - wide[-1], axis=1)
+    assert got[5005] == (np.argsort(far)[1:11] + 6).tolist()
+
+
 def test_rule_counts_equal_a_plain_count(spark):
     texts = ["a b c a b c d", "x\nx\n \n \ny#*", "", "one " * 80, " ".join(f"w{i}" for i in range(60))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
