@@ -3,6 +3,7 @@
 A byte-level tokenizer that splits by the usual word pattern never joins a space to what
 stands before it, so a text may be cut before each space that follows a non-space and its
 words encoded on their own.  Frequent words then cost one lookup; a bounded cache holds them.
+Texts with a token that was added to the vocabulary, such as an end mark, aren't cut.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ class ByteTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         setup = json.loads(self.tokenizer.to_str())
         split = setup["pre_tokenizer"] or {}
         self.by_word = setup["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        self.added = [t["content"] for t in setup["added_tokens"]]
         self.alphabet = byte_alphabet()
         #: Ids of a space and the word, and of parts inside words.
         self.known: dict[str, bytes] = {}
@@ -76,7 +77,7 @@ class ByteTokens:
         return out
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(t in text for t in self.added):
             return self.whole(text)
         first, *words = text.split(" ")
         ids = [*map(self.known.get, words)]

@@ -14,6 +14,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
 from tabsmith.llm import credentials, language, likelihood, mixing, pieces, quality, simhash, token_blocks, token_files, toxicity, vector_search
+from tabsmith.llm.byte_tokens import ByteTokens
 from tabsmith.llm.char_map import CharMap
 from tabsmith.llm.texts import fold
 from tabsmith.session import scratch_path
@@ -109,7 +110,6 @@ def test_character_map_normalises_like_the_library():
 
 def test_token_files_give_back_every_document(spark, odd_docs):
     library = Tokenizer.from_file(BPE)
-    library.encode_special_tokens = True
     path = scratch_path(spark, "tokens") + "/t"
     docs = odd_docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
     token_files.write_tokens(docs, path, BPE, 2)
@@ -122,6 +122,14 @@ def test_token_files_give_back_every_document(spark, odd_docs):
         start += len(ids)
 
 
+def test_added_tokens_inside_a_text_are_single_ids():
+    library, own = Tokenizer.from_file(BPE), ByteTokens(BPE)
+    for text in ("a<|endoftext|>b", "one two <|endoftext|> three", "<|endoftext|>", "one <|endoftext| > two"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == ids
+        assert (library.token_to_id("<|endoftext|>") in ids) == ("<|endoftext|>" in text)
+
+
 @pytest.mark.parametrize("ids", [[], [7], [5] * 300, [0, 2**32 - 1] * 200, list(range(1000))])
 def test_blocks_round_trip_whole_and_in_part(ids):
     segment = token_blocks.pack(np.array(ids, dtype=np.uint32))
