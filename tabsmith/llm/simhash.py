@@ -120,19 +120,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near-duplicates, one row for each id.
+    """One row of ``docs`` for each group of near-duplicates: the one with the least id.
 
-    Of rows that repeat an id the one with the least text hash stays; rows without an id are
-    kept, since nothing names them.  ``options`` go to :func:`near_duplicates`.
+    Groups are those of the rows' own texts, so different texts that share an id are judged
+    apart; of these the one with the least text hash goes first.  A row without an id only
+    stays if its whole group has none.  ``options`` go to :func:`near_duplicates`.
     """
-    place = "_place"
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    kept = groups.filter(F.col(id_col) == F.col("component")).select(id_col).distinct()
+    row, place = "_row", "_place"
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn(row, key)
+    groups = near_duplicates(keyed, row, text_col, **options)
+    first = groups.filter(F.col(row) == F.col("component")).select(F.col(row).alias("_first")).distinct()
     return (
-        docs.filter(F.col(id_col).isNotNull())
-        .join(kept, id_col, "left_semi")
-        .withColumn(place, F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col))))
+        keyed.join(first, F.col(row).eqNullSafe(F.col("_first")), "left_semi")
+        .withColumn(place, F.row_number().over(Window.partitionBy(row).orderBy(F.xxhash64(text_col))))
         .filter(F.col(place) == 1)
         .select(*docs.columns)
-        .unionByName(docs.filter(F.col(id_col).isNull()))
     )

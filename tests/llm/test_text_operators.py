@@ -158,6 +158,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in simhash.keep_one_per_group(docs).collect()) == sorted(set(root))
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    rng = np.random.default_rng(4)
+    a, b, c, d = (" ".join(f"w{i}" for i in rng.integers(0, 9999, 200)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (4, d), (4, d), (None, a), (None, "alone"), (None, "alone"), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (3, d), (None, "alone"), (5, None)], key=str)
+
+
 def test_covering_masks_leave_a_shared_bucket_for_every_close_pair():
     masks = simhash.covering_masks(2)
     assert len(masks) == 7
