@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.llm import credentials, language, likelihood, mixing, pieces, quality, simhash, token_files, toxicity, vector_search
+from tabsmith.llm import credentials, divergence, hard_negatives, language, likelihood, main_text, mixing, pieces, quality, simhash, token_files, toxicity, vector_search
 from tabsmith.llm.texts import fold
 from tabsmith.session import scratch_path
 from tabsmith.sources.tables import read_table
@@ -106,3 +106,25 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and the least id of its group of near-duplicates."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page in one line, and its length."""
+    pages = read_table(spark, data_dir, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    texts = main_text.extract_main_text(pages, id_col="page").select("page.*", F.array_join("blocks", " ").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Every seventh row counts under the next label, so that some of the nearest rows are negatives.
+    """
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", shifted.alias("label"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)

@@ -45,10 +45,14 @@ def arrow_rows(spark: SparkSession, rows: int):
         spark.conf.set(name, before)
 
 
+def finite(vector: Column) -> Column:
+    """True where a vector is present and every component is a finite number."""
+    return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def usable(vector: Column) -> Column:
-    """True where a vector is present, finite in every component and not all zeros."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+    """True where a vector is finite and not all zeros."""
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
 def _entries(batches: Iterable[pa.RecordBatch], hashing: dict[int, StableHash], probes: bool) -> Iterator[pa.RecordBatch]:
