@@ -133,12 +133,10 @@ def _gaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pair_gaps(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """``(lang, source, item, value)`` for all pairs of sources of a language."""
-    sizes = groups.groupBy("lang").agg(F.count("*").alias("sources")).join(shares.groupBy("lang").agg(F.count("*").alias("n")), "lang", "left")
-    sizes = sizes.select("lang", F.expr(f"1 + sources div {BLOCK_SOURCES}").alias("blocks"), F.expr(f"1 + coalesce(n, 0) div {SLICE_SHARES}").alias("slices"))
-    block = F.pmod(F.xxhash64("source"), F.col("blocks")).alias("block")
-    blocks = groups.join(sizes, "lang").groupBy("lang", "slices", block).agg(F.collect_list(F.struct("source", "base")).alias("one"))
+    block = F.pmod(F.xxhash64("source"), F.expr(f"1 + sources div {BLOCK_SOURCES}")).alias("block")
+    blocks = groups.groupBy("lang", "slices", block).agg(F.collect_list(F.struct("source", "base")).alias("one"))
     pairs = blocks.join(blocks.select("lang", F.col("one").alias("other")), "lang").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)))
-    dealt = shares.join(sizes, "lang").groupBy("lang", F.pmod(F.xxhash64("term"), F.col("slices")).alias("slice")).agg(F.collect_list(F.struct("term", "source", "share")).alias("shares"))
+    dealt = shares.groupBy("lang", F.pmod(F.xxhash64("term"), F.col("slices")).alias("slice")).agg(F.collect_list(F.struct("term", "source", "share")).alias("shares"))
     met = pairs.join(dealt, ["lang", "slice"], "left").select("lang", "one", "other", "shares")
     return met.mapInArrow(_gaps, "lang string, source string, item string, value bigint").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
@@ -160,12 +158,13 @@ def source_divergence(
     """
     counts = cut_lineage(term_counts(docs, least_documents, text_col, lang_col, source_col))
     used = counts.filter("term != ''")
-    langs = used.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("n").alias("lang_total"))
+    langs = used.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("n").alias("lang_total"), F.count("*").alias("shares"))
     groups = counts.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(langs, "lang", "left").fillna(0)
+    groups = groups.withColumn("slices", F.expr(f"1 + shares div {SLICE_SHARES}")).withColumn("sources", F.count("*").over(Window.partitionBy("lang")))
     groups = cut_lineage(groups.withColumn("base", _share(F.lit(0), F.col("total"), F.col("terms"))))
     in_lang = F.sum("n").over(Window.partitionBy("lang", "term"))
     own, common = _share(F.col("n"), F.col("total"), F.col("terms")), _share(F.col("in_lang"), F.col("lang_total"), F.col("terms"))
-    shares = cut_lineage(used.withColumn("in_lang", in_lang).join(groups, ["lang", "source"]).select("lang", "source", "term", own.alias("share"), common.alias("lang_share")))
+    shares = cut_lineage(used.withColumn("in_lang", in_lang).join(groups, ["lang", "source"]).select("lang", "source", "term", "slices", own.alias("share"), common.alias("lang_share")))
     pairs = _pair_gaps(shares, groups).filter("source != item").select("lang", "source", F.lit("pair").alias("part"), "item", "value")
     terms = shares.filter("share > lang_share").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("share") - F.col("lang_share")).alias("value"))
     place = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")).alias("rank")
