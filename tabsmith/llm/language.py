@@ -42,11 +42,11 @@ def fit_dictionaries(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     Learned from the whole texts of at most ``sample`` documents of a language, those with
     the least hashes of their ids.  Empty ``docs`` give no dictionary.
     """
-    ids = docs.filter(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).filter("lang is not null")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = ids.withColumn("place", place).filter(F.col("place") <= sample).select("id", F.col("lang").alias("sampled"))
-    texts = docs.join(F.broadcast(chosen), (docs[id_col] == F.col("id")) & (docs[lang_col] == F.col("sampled")))
-    words = texts.select(F.col("sampled").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(_word_counts, "lang string, word string, n bigint")
+    chosen = known.select("id", "lang").withColumn("place", place).filter(F.col("place") <= sample).select("id", "lang").distinct()
+    texts = known.join(F.broadcast(chosen), ["id", "lang"])
+    words = texts.select(F.col("lang").alias("id"), "text").mapInArrow(_word_counts, "lang string, word string, n bigint")
     totals = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     # No word is shorter than a byte and its space, so more words than this never fit.

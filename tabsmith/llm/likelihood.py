@@ -75,9 +75,9 @@ def fit_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     Counts cover every document; trusted are those of at most ``sample`` labelled ones whose
     label is 1.  One is added to each count.  Without trusted documents all ratios are 0.
     """
-    chosen = label_sample(labels.filter(F.col(label_col) == 1), id_col, label_col, sample).select(id_col, F.lit(True).alias("_trusted"))
-    marked = docs.join(F.broadcast(chosen), id_col, "left")
-    plain = marked.select(F.coalesce("_trusted", F.lit(False)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    chosen = label_sample(labels.filter(F.col(label_col) == 1), id_col, label_col, sample).select(F.col(id_col).alias("id"), F.lit(True).alias("trusted"))
+    marked = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "id", "left")
+    plain = marked.select(F.coalesce("trusted", F.lit(False)).alias("id"), "text")
     totals = plain.mapInArrow(_counts, "bucket bigint, raw bigint, trusted bigint").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
     raw, trusted = np.ones(BUCKETS), np.ones(BUCKETS)
     for row in totals.collect():

@@ -122,9 +122,9 @@ def mix_sources(
 def in_mixed_order(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """All rows of ``docs`` sorted into the mixture, so files written from it hold it in order.
 
-    Rows that repeat an id follow one another; ``options`` go to :func:`mix_sources`.
+    Rows that repeat an id follow one another, and so do those without one; ``options`` go to
+    :func:`mix_sources`.
     """
-    place = "_position"
-    positions = mix_sources(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("_id")).agg(F.min("position").alias(place))
-    same = F.col(id_col).eqNullSafe(F.col("_id"))
-    return docs.join(positions, same, "left").orderBy(place).select(*docs.columns)
+    positions = mix_sources(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("id")).agg(F.min("position").alias("position"))
+    rows = docs.select(F.col(id_col).alias("own"), F.struct(*docs.columns).alias("row"))
+    return rows.join(positions, F.col("own").eqNullSafe(F.col("id")), "left").orderBy("position").select("row.*")

@@ -126,14 +126,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     apart; of these the one with the least text hash goes first.  A row without an id only
     stays if its whole group has none.  ``options`` go to :func:`near_duplicates`.
     """
-    row, place = "_row", "_place"
     key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    keyed = docs.withColumn(row, key)
-    groups = near_duplicates(keyed, row, text_col, **options)
-    first = groups.filter(F.col(row) == F.col("component")).select(F.col(row).alias("_first")).distinct()
-    return (
-        keyed.join(first, F.col(row).eqNullSafe(F.col("_first")), "left_semi")
-        .withColumn(place, F.row_number().over(Window.partitionBy(row).orderBy(F.xxhash64(text_col))))
-        .filter(F.col(place) == 1)
-        .select(*docs.columns)
-    )
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+    groups = near_duplicates(keyed, "key", "text", **options)
+    first = groups.filter(F.col("key") == F.col("component")).select("key").distinct()
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("text")))
+    return keyed.join(first.withColumnRenamed("key", "first"), F.col("key").eqNullSafe(F.col("first")), "left_semi").withColumn("place", place).filter("place = 1").select("row.*")

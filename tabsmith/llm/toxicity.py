@@ -104,8 +104,8 @@ def fit_severity(
     grade 1 with up to 2 in 100 words marked, 2 with up to 4 and 3 beyond, since the labels
     themselves know no degrees.  Without toxic labels nothing is ever called toxic.
     """
-    chosen = label_sample(labels, id_col, label_col, sample).withColumnRenamed("label", "_toxic")
-    known = docs.join(F.broadcast(chosen), id_col).select(F.col("_toxic").cast("int").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    chosen = label_sample(labels, id_col, label_col, sample).select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("toxic"))
+    known = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "id").select(F.col("toxic").alias("id"), "text")
     sets = cut_lineage(known.mapInArrow(_stems, "toxic int, stems array<string>, shares array<double>"))
     sizes = {r["toxic"]: r["n"] for r in sets.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -151,7 +151,10 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
 
 
 def without_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are not toxic, in one pass and with all their columns."""
+    """The rows of ``docs`` that are not toxic, in one pass and with all their columns.
+
+    Null and empty texts stay, and so does every copy of a repeated row.
+    """
     columns = docs.columns
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

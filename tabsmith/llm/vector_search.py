@@ -28,9 +28,9 @@ BATCH_PAIRS = 32
 HELD_ROWS = 1 << 19
 #: Vectors that meet the queries in one group when a search goes through all of them.
 PART_ROWS = 4096
-KEYS = ["size", "table", "bucket"]
+KEYS = ["size", "table", "bucket", "part"]
 ENTRY = "size int, table int, bucket bigint, id bigint, vector binary"
-BLOCK = "size int, table int, bucket bigint, ids binary, vectors binary"
+BLOCK = "size int, table int, bucket bigint, part bigint, ids binary, vectors binary"
 
 
 @contextmanager
@@ -72,7 +72,7 @@ def _entries(batches: Iterable[pa.RecordBatch], hashing: dict[int, StableHash],
                         pa.array(np.full(own.size, size, np.int32)), pa.array(np.full(own.size, table, np.int32)), pa.array(own.ravel()),
                         pa.array(np.repeat(ids[rows], n)), pa.array([v for v in raw for _ in range(n)], pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, names=[*KEYS, "id", "vector"])
+                    yield pa.RecordBatch.from_arrays(columns, names=[*KEYS[:3], "id", "vector"])
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,15 +80,15 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     key, ids, vectors = None, [], []
 
     def block() -> pa.RecordBatch:
-        columns = [pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()), pa.array([key[2]], pa.int64())]
+        columns = [pa.array([k], t) for k, t in zip(key, (pa.int32(), pa.int32(), pa.int64(), pa.int64()), strict=True)]
         return pa.RecordBatch.from_arrays([*columns, pa.array([np.array(ids, "<i8").tobytes()]), pa.array([b"".join(vectors)])], names=[*KEYS, "ids", "vectors"])
 
     for batch in batches:
-        for size, table, bucket, name, vector in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            if ids and (key != (size, table, bucket) or len(ids) == BLOCK_ROWS):
+        for *own, name, vector in zip(*[batch.column(c).to_pylist() for c in (*KEYS, "id", "vector")], strict=True):
+            if ids and (key != own or len(ids) == BLOCK_ROWS):
                 yield block()
                 ids, vectors = [], []
-            key = size, table, bucket
+            key = own
             ids.append(name)
             vectors.append(vector)
     if ids:
@@ -149,15 +149,30 @@ def _meet(index: DataFrame, visits: DataFrame, k: int) -> DataFrame:
         return cut_lineage(met.mapInArrow(partial(_nearest, k=k), "query_id bigint, id bigint, score double"))
 
 
+def _every_part(visits: DataFrame) -> DataFrame:
+    """Each visit once for every part from 0 to below its column ``parts``."""
+    return visits.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+
+
+def _meet_buckets(index: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """As :func:`_meet`, by bucket; crowded buckets are dealt by id into parts of about ``PART_ROWS``.
+
+    There is at most one crowded bucket for every ``PART_ROWS`` entries, so their list stays small.
+    """
+    own = KEYS[:3]
+    crowded = cut_lineage(index.groupBy(*own).agg(F.count("*").alias("n")).filter(F.col("n") > PART_ROWS).select(*own, F.expr(f"1 + n div {PART_ROWS}").alias("parts")))
+    index, visits = (rows.join(crowded, own, "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long"))) for rows in (index, visits))
+    return _meet(index.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts"), _every_part(visits), k)
+
+
 def _meet_all(index: DataFrame, queries: DataFrame, counts: dict[int, int], k: int) -> DataFrame:
     """As :func:`_meet`, with every vector of a query's length; both have one entry for each id.
 
     The vectors are dealt by id into parts of about ``PART_ROWS``, and each query visits all.
     """
-    parts = F.element_at(F.create_map(*[F.lit(x) for size, n in counts.items() for x in (size, -(-n // PART_ROWS))]), F.col("size"))
-    dealt = index.withColumn("bucket", F.pmod(F.xxhash64("id"), parts.cast("long")))
-    visits = queries.withColumn("bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)))
-    return _meet(dealt, visits, k)
+    parts = F.element_at(F.create_map(*[F.lit(x) for size, n in counts.items() for x in (size, -(-n // PART_ROWS))]), F.col("size")).cast("long")
+    index, queries = (rows.withColumns({"bucket": F.lit(0).cast("long"), "parts": parts}) for rows in (index, queries))
+    return _meet(index.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts"), _every_part(queries), k)
 
 
 def nearest_vectors(
@@ -176,8 +191,9 @@ def nearest_vectors(
     Returns ``query_id``, ``rank`` from 1, ``id_col`` and ``score``, the Euclidean distance in
     double precision; equal distances go to the smaller id.  Null and zero vectors and those
     with null or non-finite components take no part, and vectors only meet others of their own
-    length.  Rows repeating an id count once.  ``width`` is in units of the vectors' root mean
-    square length.  Ids must be whole numbers.
+    length.  Of rows repeating an id only the one with the least vector counts.  ``width`` is in
+    units of the vectors' median length, which a few long ones don't move.  Ids must be whole
+    numbers.
 
     Of identical vectors only the ``k + 1`` with the least ids can appear in any answer, so
     only those are indexed and a vector that fills half the table costs nothing extra.
@@ -186,14 +202,15 @@ def nearest_vectors(
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), values.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.filter(usable(F.col("vector")) & F.col("id").isNotNull())
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.sqrt(F.avg(squares)).alias("length"), F.count("*").alias("n")).collect()
+    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.sqrt(F.percentile_approx(squares, 0.5)).alias("length"), F.count("*").alias("n")).collect()
     hashing = {r["size"]: StableHash(r["size"], tables, projections, width * r["length"], probes) for r in lengths}
 
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
     copies = Window.partitionBy("vector").orderBy("id")
-    distinct = rows.dropDuplicates(["id"]).select("id", "vector").withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
+    distinct = rows.select("id", "vector").withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     index = distinct.select("id", "vector").mapInArrow(partial(_entries, hashing=hashing, probes=False), ENTRY)
-    asking = rows.filter("asks").dropDuplicates(["id"]).select("id", "vector")
-    near = _meet(index, asking.mapInArrow(partial(_entries, hashing=hashing, probes=True), ENTRY), k)
+    asking = rows.filter("asks").select("id", "vector")
+    near = _meet_buckets(index, asking.mapInArrow(partial(_entries, hashing=hashing, probes=True), ENTRY), k)
 
     full = near.groupBy(F.col("query_id").alias("id")).agg(F.countDistinct("id").alias("n")).filter(F.col("n") >= k)
     short = cut_lineage(asking.join(full, "id", "left_anti"))

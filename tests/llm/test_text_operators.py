@@ -90,6 +90,38 @@ def test_credentials_without_digits_are_live(spark):
     assert found == {0: [("assign", "live")], 1: [("access", "live")], 2: [("assign", "weak")]}
 
 
+def test_words_after_a_password_label_stay(spark):
+    # Made-up sentences with labels in them, and invented credentials.
+    texts = ["The secret: gardening needs patience. Token: economy", "password: hunting, token: Believe.me", "password = xqzvkjwpqhg", "secret=hTzwQpLmKvRx"]
+    prose = "the economy needs patience and gardening is believed to be a means of meeting the hunting season as one has been taught to " * 40
+    docs = spark.createDataFrame([*[(i, t, "a") for i, t in enumerate(texts)], (9, prose, "b")], "doc_id long, text string, source string")
+    masked = {r["doc_id"]: r["text"] for r in credentials.mask_live_credentials(docs).collect()}
+    assert masked == {0: texts[0], 1: texts[1], 2: "[credential]", 3: "[credential]", 9: prose}
+
+
+def test_owners_count_in_documents_that_have_gone(spark):
+    # An invented key in a manual that four owners copied.
+    text = "AKIA" + "Q7R2M5X9" * 2
+    corpus = spark.createDataFrame([(i, text, f"owner{i}") for i in range(4)], "doc_id long, text string, source string")
+    one = corpus.filter("doc_id = 0")
+    assert credentials.mask_live_credentials(one).first()["text"] == "[credential]"
+    assert credentials.mask_live_credentials(one, corpus=corpus).first()["text"] == text
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    names = ["id", "_id", "sampled", "_toxic", "_trusted", "_position", "_live_spans", "_text_key", "_first", "_row", "_place", "row", "key", "live", "owner", "label", "toxic", "position", "place"]
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 999, 60)) for _ in range(30)]
+    rows = [(i, t, "en" if i % 2 else "de", f"s{i % 3}", *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    labels = labels_of(spark, [(i, i % 2, int(i % 3 == 0)) for i in range(30)])
+    clean = toxicity.SeverityModel({}, (40.0, 41.0, 42.0))
+    for kept in (toxicity.without_toxic(docs, clean), simhash.keep_one_per_group(docs), credentials.mask_live_credentials(docs), mixing.in_mixed_order(docs)):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(rows)
+    assert set(language.fit_dictionaries(docs)) == {"de", "en"}
+    assert toxicity.fit_severity(docs, labels).cuts and likelihood.fit_ratios(docs, labels).any()
+
+
 def test_pieces_equal_the_library_and_span_the_text(spark, odd_docs):
     library = SentencePieceProcessor(model_file=PIECES)
     for r in pieces.encode_pieces(odd_docs.select("text", F.col("text").alias("doc_id")), PIECES).collect():
@@ -236,6 +268,25 @@ def test_queries_with_few_vectors_in_reach_find_them_all(spark):
     assert got[5005] == (np.argsort(far)[1:11] + 6).tolist()
 
 
+def test_one_long_vector_and_a_dense_group_leave_small_buckets(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    made = rng.standard_normal((4000, 16))
+    made[:1500] = made[0] + 0.01 * rng.standard_normal((1500, 16))
+    made[-1] *= 1e4
+    met = []
+    meet = vector_search._meet
+    monkeypatch.setattr(vector_search, "PART_ROWS", 200)
+    monkeypatch.setattr(vector_search, "_meet", lambda index, visits, k: met.append(index) or meet(index, visits, k))
+    table = spark.createDataFrame([*[(i, v.tolist()) for i, v in enumerate(made)], (0, [9.0] * 16)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_search.nearest_vectors(table, F.col("vec_id") % 100 == 0).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert met[0].groupBy(*vector_search.KEYS).count().agg(F.max("count")).first()[0] < 300
+    made[0] = min(made[0].tolist(), [9.0] * 16)
+    far = {q: np.linalg.norm(made - made[q], axis=1) for q in range(0, 4000, 100)}
+    assert np.mean([len(got[q] & set(np.argsort(d)[1:11].tolist())) / 10 for q, d in far.items()]) >= 0.9
+
+
 def test_rule_counts_equal_a_plain_count(spark):
     texts = ["a b c a b c d", "x\nx\n \n \ny#*", "", "one " * 80, " ".join(f"w{i}" for i in range(60))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
