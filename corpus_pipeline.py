@@ -25,8 +25,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with live credentials masked."""
-    return credentials.mask_live_credentials(docs)
+    """All documents, with live credentials masked; owners are counted over the documents as they came.
+
+    Near-duplicates have gone by now, and with them most owners of a widely copied example.
+    """
+    return credentials.mask_live_credentials(docs, corpus=read_table(spark, sf_dir, "documents"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
