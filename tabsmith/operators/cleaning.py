@@ -635,7 +635,7 @@ def knn_fill_values(df: DataFrame, key: str, columns: list[str], k: int = 5) ->
             q = rows.filter(F.col("_mask") == qm).select("_id", *[(col(c) * scale).alias(c) for c in shared])
             d = rows.filter(F.col("_mask") == dm)
             donors = d.select("_id", *[(col(c) * scale).alias(c) for c in shared])
-            nb = knn(q, donors, "_id", "_id", shared, k, dims=shared[:2])
+            nb = knn(q, donors, "_id", "_id", shared, k)
             vals = d.select(F.col("_id").alias("cid"), F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).alias("v")) for c in fill])).alias("f"))
             parts.append(nb.join(vals, "cid").select("qid", "f.column", "cid", "dist", "f.v"))
     if small:

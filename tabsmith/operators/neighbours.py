@@ -1,24 +1,22 @@
 """Exact nearest-neighbour and radius joins, and connected components.
 
-Points are bucketed into square cells over two of their dimensions.  A query
-is joined only to the candidates of its own and the eight surrounding cells,
-so the work grows with local density, not with n squared.  Any candidate
-outside that 3 x 3 block is further than one cell width away in those two
-dimensions -- hence in the full space -- so a query whose k-th distance is
-within the cell width has its exact answer.  The remaining queries are retried
-with cells twice as wide until every query is settled; a cell covering the
-whole range makes the last round exhaustive.  Ties in distance go to the
-smaller candidate id.
+Nearest neighbours are searched in the boxes of a tree over all features.  Radius
+joins bucket points into square cells over two dimensions and join each point to
+its own and the eight surrounding cells.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsmith.functions.columns import col
+from tabsmith.operators.space_tree import measure_boxes, sampled_tree
+
+VISITS_PER_TASK = 8192
+POINTS_PER_TASK = 16384
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -44,59 +42,123 @@ def _candidate_pairs(q: DataFrame, c: DataFrame, features: list[str], dims: list
     return pairs.select("qid", "cid", F.sqrt(d2).alias("dist"))
 
 
-def _span(df: DataFrame, dims: list[str]) -> tuple[tuple[float, float], float]:
-    r = df.agg(*[F.min(col(d)).alias(f"lo{i}") for i, d in enumerate(dims)], *[F.max(col(d)).alias(f"hi{i}") for i, d in enumerate(dims)]).first()
-    lo = (r["lo0"] or 0.0, r["lo1"] or 0.0)
-    span = max((r["hi0"] or 0.0) - lo[0], (r["hi1"] or 0.0) - lo[1], 1e-12)
-    return lo, span
+def _vectors(df: DataFrame, key: str, name: str, features: list[str]) -> DataFrame:
+    """``(name, x)`` of the rows with a number in every feature."""
+    x = [col(f).cast("double").alias(f"_{i}") for i, f in enumerate(features)]
+    complete = df.select(col(key).alias(name), *x).dropna(subset=[f"_{i}" for i in range(len(x))])
+    return complete.select(name, F.array(*[F.col(f"_{i}") + F.lit(0.0) for i in range(len(x))]).alias("x"))
+
+
+def nearest_in_block(x: np.ndarray, radius: np.ndarray, y: np.ndarray, ids: np.ndarray, k: int):
+    """``(row of x, id, distance)`` of up to ``k`` nearest ``y`` within each radius; ties to smaller ids."""
+    order = np.argsort(ids, kind="stable")
+    y, ids = y[order], ids[order]
+    for start in range(0, len(x), 256):
+        part = x[start:start + 256]
+        total = np.zeros((len(part), len(y)))
+        for f in range(x.shape[1]):
+            total += (part[:, f, None] - y[None, :, f]) ** 2
+        dist = np.sqrt(total)
+        limit = radius[start:start + 256]
+        if len(y) > k:
+            limit = np.minimum(limit, np.partition(dist, k - 1, axis=1)[:, k - 1])
+        row, at = np.nonzero(dist <= limit[:, None])
+        found = dist[row, at]
+        by_distance = np.lexsort((at, found, row))
+        row, at, found = row[by_distance], at[by_distance], found[by_distance]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < k
+        yield row[keep] + start, ids[at[keep]], found[keep]
+
+
+def _search_leaves(visits: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """``(x, cid, dist)``: the ``k`` nearest points of each visited leaf within the visit's radius.
+
+    A crowded leaf is dealt into parts of points and slices of visits, so that no task holds
+    more than one of each.
+    """
+    share = visits.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / VISITS_PER_TASK).alias("slices")).join(
+        points.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / POINTS_PER_TASK).alias("parts")), "leaf"
+    )
+    left = visits.join(F.broadcast(share), "leaf").select(
+        "x", "radius", "leaf", F.pmod(F.xxhash64("x"), "slices").alias("slice"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"),
+    )
+    right = points.join(F.broadcast(share), "leaf").select(
+        "cid", "x", "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
+        (F.pmod(F.xxhash64("cid"), "parts") + 1).alias("part"),
+    )
+
+    def search(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        if wanted.empty or held.empty:
+            return pd.DataFrame({"x": [], "cid": [], "dist": []})
+        x, y = np.stack(wanted["x"].to_numpy()), np.stack(held["x"].to_numpy())
+        blocks = list(nearest_in_block(x, wanted["radius"].to_numpy(), y, held["cid"].to_numpy(), k))
+        row, ids, dist = (np.concatenate(column) for column in zip(*blocks))
+        return pd.DataFrame({"x": wanted["x"].to_numpy()[row], "cid": ids, "dist": dist})
+
+    keys = ["leaf", "slice", "part"]
+    cid_type = points.schema["cid"].dataType.simpleString()
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, f"x array<double>, cid {cid_type}, dist double")
 
 
-def knn(
-    queries: DataFrame, candidates: DataFrame, qid: str, cid: str, features: list[str], k: int,
-    exclude_self: bool = False, dims: list[str] | None = None,
-) -> DataFrame:
-    """``(qid, cid, dist, rank)`` of the k nearest candidates of every query (exact).
+def knn(queries: DataFrame, candidates: DataFrame, qid: str, cid: str, features: list[str], k: int,
+        exclude_self: bool = False) -> DataFrame:
+    """``(qid, cid, dist, rank)`` of the k nearest candidates of every query, exactly.
 
-    ``features`` must already be on a common scale; with ``exclude_self`` a
-    candidate with the query's id is skipped (for neighbours within one table).
+    ``features`` must already be on a common scale; with ``exclude_self`` a candidate with the
+    query's id is skipped (for neighbours within one table).  Ties in distance go to the smaller
+    candidate id.  Rows with a null or NaN feature take no part; with fewer than k candidates a
+    query gets all of them, with none no row.
+
+    Equal queries are searched once, and of equal candidates only the first ids can be among the
+    nearest, so copies cost nothing.  Each query first searches the leaf of the tree that it falls
+    into; the k-th distance found there tells which other leaves can hold a nearer one.
     """
-    dims = dims or features[:2]
-    if len(dims) == 1:
-        queries = queries.withColumn("_zero", F.lit(0.0))
-        candidates = candidates.withColumn("_zero", F.lit(0.0))
-        dims = [dims[0], "_zero"]
-    q = queries.select(col(qid).alias("qid"), *[col(f).cast("double").alias(f) for f in set(features) | set(dims)])
-    c = candidates.select(col(cid).alias("cid"), *[col(f).cast("double").alias(f) for f in set(features) | set(dims)])
-    both = q.select(*dims).unionByName(c.select(*dims))
-    origin, span = _span(both, dims)
-    n_c = c.count()
-    # Start with cells near the expected k-th neighbour distance of a uniform spread in
-    # the full feature dimension, so most queries settle in the first round.
-    dim = max(2, len(features))
-    width = max(span * min(1.0, (2.0 * k / max(n_c, 1)) ** (1.0 / dim)), span / 4096)
-    n_avail = n_c - (1 if exclude_self else 0)
-    pending = q
-    results = []
-    while True:
-        # Once a cell is wider than the whole span the 3 x 3 block holds every candidate.
-        last = width > span
-        pairs = _candidate_pairs(pending, c, features, dims, width, origin)
-        if exclude_self:
-            pairs = pairs.filter(F.col("qid") != F.col("cid"))
-        w = Window.partitionBy("qid").orderBy("dist", "cid")
-        top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        per_q = top.groupBy("qid").agg(F.max("dist").alias("_kth"), F.count(F.lit(1)).alias("_found"))
-        settled = ((F.col("_found") >= k) & (F.col("_kth") <= F.lit(width))) | (F.col("_found") >= n_avail) | F.lit(last)
-        ok = per_q.filter(settled).select("qid")
-        results.append(top.join(ok, "qid", "left_semi").cache())
-        pending = pending.join(ok, "qid", "left_anti").cache()
-        if last or pending.limit(1).count() == 0:
-            break
-        width = width * 2
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    found = k + 1 if exclude_self else k
+    first = Window.partitionBy("x").orderBy("cid")
+    points = _vectors(candidates, cid, "cid", features).withColumn("_n", F.row_number().over(first)).filter(
+        F.col("_n") <= found).drop("_n").persist()
+    asked = _vectors(queries, qid, "qid", features)
+    dims = len(features)
+    tree = sampled_tree(points, "x", dims, points.count())
+
+    @F.pandas_udf("long")
+    def leaf_of(x: pd.Series) -> pd.Series:
+        return pd.Series(tree_shape.value.leaves(np.stack(x.to_numpy())) if len(x) else [], dtype="int64")
+
+    context = queries.sparkSession.sparkContext
+    tree_shape = context.broadcast(tree)
+    placed = points.withColumn("leaf", leaf_of("x")).persist()
+    measure_boxes(tree, placed, "x", dims)
+    boxes = context.broadcast(tree)
+
+    everywhere = F.lit(float("inf"))
+    own = asked.select("x").distinct().select("x", leaf_of("x").alias("leaf"), everywhere.alias("radius")).persist()
+    near = _search_leaves(own, placed, found).persist()
+    by_distance = Window.partitionBy("x").orderBy("dist", "cid")
+    reach = near.withColumn("_n", F.row_number().over(by_distance)).filter(F.col("_n") == found).select(
+        "x", F.col("dist").alias("radius"))
+
+    def other_leaves(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.iloc[start:start + 1024]
+                x = np.stack(part["x"].to_numpy())
+                known = part["radius"].fillna(np.inf).to_numpy(dtype=float)
+                radius = np.minimum(known, boxes.value.safe_radius(x, found))
+                row, leaf = boxes.value.within(x, radius)
+                other = leaf != part["leaf"].to_numpy()[row]
+                row, leaf = row[other], leaf[other]
+                yield pd.DataFrame({"x": part["x"].to_numpy()[row], "leaf": leaf, "radius": radius[row]})
+
+    further = own.drop("radius").join(reach, "x", "left").mapInPandas(other_leaves, "x array<double>, leaf long, radius double").persist()
+    nearest = near.unionByName(_search_leaves(further, placed, found)).withColumn(
+        "_n", F.row_number().over(by_distance)).filter(F.col("_n") <= found).groupBy("x").agg(
+        F.sort_array(F.collect_list(F.struct("dist", "cid"))).alias("found"))
+    answers = asked.join(nearest, "x")
+    listed = F.filter("found", lambda c: c["cid"] != F.col("qid")) if exclude_self else F.col("found")
+    return answers.select("qid", F.posexplode(F.slice(listed, 1, k)).alias("_at", "_c")).select(
+        "qid", "_c.cid", "_c.dist", (F.col("_at") + 1).alias("rank"))
 
 
 def radius_pairs(points: DataFrame, pid: str, features: list[str], eps: float) -> DataFrame:

@@ -160,7 +160,7 @@ def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     params = lin.standardize_params(train, KNN_FEATURES)
     ztrain = lin.standardized(train, params, ["listing_id", "price"]).cache()
     ztest = lin.standardized(lst.filter(F.col("split") == "test"), params, ["listing_id"])
-    nb = knn(ztest, ztrain, "listing_id", "listing_id", KNN_FEATURES, 5, dims=["lat", "lon"])
+    nb = knn(ztest, ztrain, "listing_id", "listing_id", KNN_FEATURES, 5)
     prices = ztrain.select(F.col("listing_id").alias("cid"), "price")
     out = nb.join(prices, "cid").groupBy(F.col("qid").alias("listing_id")).agg(
         F.avg("price").alias("prediction"), F.count(F.lit(1)).alias("n_neighbours")
@@ -198,7 +198,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     params = lin.standardize_params(train, CHURN_FEATURES)
     ztrain = lin.standardized(train, params, ["account_id", "churned"]).cache()
     ztest = lin.standardized(data.filter(F.col("split") == "test"), params, ["account_id"])
-    nb = knn(ztest, ztrain, "account_id", "account_id", CHURN_FEATURES, 5, dims=["tenure_months", "monthly_fee"])
+    nb = knn(ztest, ztrain, "account_id", "account_id", CHURN_FEATURES, 5)
     votes = nb.join(ztrain.select(F.col("account_id").alias("cid"), "churned"), "cid").groupBy("qid", "churned").agg(
         F.count(F.lit(1)).alias("n")
     )
