@@ -7,6 +7,8 @@ as a single projection over every row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +112,22 @@ def comparison(long: DataFrame, n_rows: int) -> DataFrame:
     )
 
 
+def compare_detectors(detectors: dict[str, Callable[[], DataFrame]], n_rows: int) -> list[tuple]:
+    """``(method, n_anomalies, pct_anomalies, error)`` of each detector, fewest anomalies first.
+
+    A detector returns rows with ``is_anomaly``.  One that fails keeps a row with its error and no
+    counts, and comes last.
+    """
+    found = []
+    for method, detect in detectors.items():
+        try:
+            flagged = detect().filter(F.col("is_anomaly") == 1).count()
+            found.append((method, flagged, round(100.0 * flagged / max(n_rows, 1), 2), None))
+        except Exception as problem:
+            found.append((method, None, None, f"{type(problem).__name__}: {str(problem)[:300]}"))
+    return sorted(found, key=lambda row: (row[1] is None, row[1] or 0, row[0]))
+
+
 def percentile_flags(scores: DataFrame, share: float, method: str, key: str) -> DataFrame:
     """Flag rows whose score lies above the ``1 - share`` quantile of scores."""
     cut = exact_quantile(scores, "score", 1 - share)

@@ -485,6 +485,7 @@ class CleaningPlan:
     encoding: list[dict] = field(default_factory=list)
     target_classes: list[str] = field(default_factory=list)
     scaling: dict[str, tuple[float, float]] = field(default_factory=dict)
+    scaling_method: str = "standard"
     roles: dict[str, str] = field(default_factory=dict)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -507,8 +508,12 @@ class CleaningPlan:
             out = out.withColumn(self.target, F.element_at(mapping, col(self.target).cast("string")).cast("int"))
         return scale(out, self.scaling)
 
-    def audit(self, spark) -> DataFrame:
-        """``(step, column, action, n_affected, lower, upper)``, one row per action taken."""
+    def audit(self, spark, table: DataFrame | None = None) -> DataFrame:
+        """``(step, column, action, n_affected, lower, upper, center, scale)``, one row per action taken.
+
+        With the ``table`` that is cleaned it also names each derived column and counts the nulls
+        left in every column.
+        """
         rows = []
         for c in self.dropped:
             rows.append(("drop_high_missing", c, "dropped", None, None, None))
@@ -527,10 +532,17 @@ class CleaningPlan:
                 rows.append(("encode", m["column"], m["encoding"], None, None, None))
         if self.target_classes:
             rows.append(("encode_target", self.target, "label " + ", ".join(self.target_classes), None, None, None))
+        rows = [(*row, None, None) for row in rows]
         for c, (center, sc) in self.scaling.items():
-            rows.append(("scale", c, "standard", None, float(center), float(sc)))
+            rows.append(("scale", c, self.scaling_method, None, None, None, float(center), float(sc)))
+        if table is not None:
+            after = self.transform(table)
+            left = after.agg(*[F.count_if(col(c).isNull()) for c in after.columns]).first()
+            rows += [("derive", c, "added", None, None, None, None, None) for c in after.columns if c not in table.columns]
+            rows += [("nulls_left", c, "counted", n, None, None, None, None) for c, n in zip(after.columns, left)]
         return spark.createDataFrame(
-            rows, "step string, column string, action string, n_affected long, lower double, upper double"
+            rows,
+            "step string, column string, action string, n_affected long, lower double, upper double, center double, scale double",
         )
 
 
@@ -538,7 +550,7 @@ def fit_cleaning(df: DataFrame, target: str | None = None, settings: Settings =
     """Learn the default cleaning in order: sparse columns, dates, text, imputation,
     outlier clipping, encoding and scaling.  Each stage's statistics are computed
     on the output of the stages before it."""
-    plan = CleaningPlan(target=target)
+    plan = CleaningPlan(target=target, scaling_method=settings.scaling)
     cur, plan.dropped = drop_high_missing(df, settings.missing_threshold, target)
     roles = {r["column"]: r["role"] for r in infer_roles(cur, settings).select("column", "role").collect()}
     plan.roles = dict(roles)

@@ -139,10 +139,14 @@ ANOMALY_COMPARISON_COLUMNS = "method string, n_anomalies bigint, pct_anomalies d
 
 
 def anomaly_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Anomalies found by each rule-based setting, ascending; written with the consensus list."""
+    """Anomalies found by each rule-based setting, ascending; written with the consensus list.
+
+    A setting that fails keeps a row with its error.
+    """
     long = _exact_long(spark, data_dir).cache()
-    n = long.select("listing_id").distinct().count()
-    out = conform(an.comparison(long, n).orderBy("n_anomalies", "method"), ANOMALY_COMPARISON_COLUMNS)
+    detectors = {m: lambda m=m: long.filter(F.col("method") == m) for m in an.EXACT_METHODS}
+    compared = an.compare_detectors(detectors, long.select("listing_id").distinct().count())
+    out = spark.createDataFrame(compared, ANOMALY_COMPARISON_COLUMNS)
     out_dir = out_dir or scratch_path(spark, "anomaly_comparison")
     write_csv(out, out_dir, "anomaly_comparison")
     write_csv(an.consensus(long, "listing_id", len(an.EXACT_METHODS)), out_dir, "anomaly_consensus")

@@ -9,6 +9,8 @@ from tabsmith.functions.columns import col, conform
 from tabsmith.operators import cleaning as cl
 from tabsmith.operators.profiling import infer_roles
 from tabsmith.plans.profiling import ROLES_SQL_TEMPLATE
+from tabsmith.session import scratch_path
+from tabsmith.sources.reports import write_csv
 from tabsmith.sources.tables import read_table
 
 # Listing columns that describe a flat (numeric features, no key, no target).
@@ -304,30 +306,38 @@ def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ auto_clean, audit
 
+# Table, target and key of each table that the default cleaning prepares.
+CLEANED_TABLES = [("accounts", "churned", "account_id"), ("listings", "price", "listing_id")]
 
-def auto_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready accounts: the default cleaning fitted on accounts with target churned.
 
-    The fit runs a handful of aggregates; the result is one lazy projection.
+def auto_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Model-ready accounts (target churned); written together with model-ready listings (target price).
+
+    The fit runs a handful of aggregates; each result is one lazy projection.
     Rows with a null target are dropped first.
     """
-    acc = read_table(spark, data_dir, "accounts").filter(F.col("churned").isNotNull())
-    plan = cl.fit_cleaning(acc, target="churned", key="account_id")
-    return plan.transform(acc)
+    out_dir = out_dir or scratch_path(spark, "auto_clean")
+    cleaned = {}
+    for table, target, key in CLEANED_TABLES:
+        df = read_table(spark, data_dir, table).filter(col(target).isNotNull())
+        cleaned[table] = cl.fit_cleaning(df, target=target, key=key).transform(df)
+        write_csv(cleaned[table], out_dir, table)
+    return cleaned["accounts"]
 
 
 CLEANING_AUDIT_COLUMNS = (
-    "table_name string, step string, column string, action string, n_affected bigint, lower double, upper double"
+    "table_name string, step string, column string, action string, n_affected bigint, lower double, upper double, "
+    "center double, scale double"
 )
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What default cleaning did to each column of accounts (target churned) and listings (target price)."""
     parts = []
-    for table, target, key in [("accounts", "churned", "account_id"), ("listings", "price", "listing_id")]:
+    for table, target, key in CLEANED_TABLES:
         df = read_table(spark, data_dir, table).filter(col(target).isNotNull())
         plan = cl.fit_cleaning(df, target=target, key=key)
-        parts.append(plan.audit(spark).withColumn("table_name", F.lit(table)))
+        parts.append(plan.audit(spark, df).withColumn("table_name", F.lit(table)))
     return conform(parts[0].unionByName(parts[1]), CLEANING_AUDIT_COLUMNS)
 
 

@@ -56,3 +56,10 @@ def test_elliptic_and_kernel_flag_about_five_percent(spark, sf001):
         rows = job(spark, sf001).collect()
         share = sum(r["is_anomaly"] for r in rows) / len(rows)
         assert 0.03 <= share <= 0.07
+
+
+def test_a_failed_detector_keeps_a_row(spark):
+    flags = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0)], "id long, is_anomaly int")
+    rows = an.compare_detectors({"broken": lambda: flags.select("absent"), "works": lambda: flags, "none": lambda: flags.limit(0)}, 4)
+    assert rows[:2] == [("none", 0, 0.0, None), ("works", 2, 50.0, None)]
+    assert rows[2][:3] == ("broken", None, None) and "absent" in rows[2][3]

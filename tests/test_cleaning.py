@@ -62,7 +62,25 @@ def test_auto_clean_is_model_ready(spark, sf001):
     assert all(v == 0 for v in nulls.values()), nulls
     kinds = dict(out.dtypes)
     assert all(t in ("int", "bigint", "double") for t in kinds.values()), kinds
-    assert jobs.cleaning_audit(spark, sf001).count() > 0
+
+
+def test_both_tables_are_cleaned_and_written(spark, sf0001, tmp_path):
+    jobs.auto_clean(spark, sf0001, str(tmp_path))
+    for table, _, key in jobs.CLEANED_TABLES:
+        written = spark.read.option("header", True).csv(f"{tmp_path}/{table}*")
+        assert written.count() > 0 and key in written.columns
+
+
+def test_audit_names_derived_columns_and_counts_nulls_left(spark):
+    rows = [(i, float(i % 9) if i % 10 else None, f"2024-01-{i % 28 + 1:02d}", i * 2.5) for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, size double, seen string, price double")
+    plan = cl.fit_cleaning(df, target="price", key="id")
+    audit = plan.audit(spark, df).collect()
+    after = plan.transform(df)
+    assert {r["column"] for r in audit if r["step"] == "derive"} == set(after.columns) - set(df.columns) != set()
+    assert {r["column"]: r["n_affected"] for r in audit if r["step"] == "nulls_left"} == dict.fromkeys(after.columns, 0)
+    scaled = {r["column"]: (r["center"], r["scale"], r["lower"]) for r in audit if r["step"] == "scale"}
+    assert scaled == {c: (*p, None) for c, p in plan.scaling.items()}
 
 
 def test_knn_imputation_matches_brute_force(spark, sf001):
