@@ -487,21 +487,34 @@ class CleaningPlan:
     scaling: dict[str, tuple[float, float]] = field(default_factory=dict)
     scaling_method: str = "standard"
     roles: dict[str, str] = field(default_factory=dict)
+    #: Columns whose rows go if they hold a null, instead of being filled.
+    needed: list[str] = field(default_factory=list)
+    outlier_action: str = "clip"
+
+    def without_gaps(self, df: DataFrame) -> DataFrame:
+        """Nulls filled, or rows with nulls left out."""
+        return df.dropna(subset=self.needed).select(*[
+            F.coalesce(col(c), F.lit(self.fills[c]).cast(df.schema[c].dataType)).alias(c) if self.fills.get(c) is not None else col(c)
+            for c in df.columns
+        ]) if self.needed or self.fills else df
+
+    def treat_outliers(self, df: DataFrame) -> DataFrame:
+        """Values outside the fences capped, flagged in a 0/1 column, or their rows left out."""
+        if self.outlier_action == "clip":
+            return clip(df, self.fences)
+        outside = {c: F.coalesce((col(c) < F.lit(lo)) | (col(c) > F.lit(hi)), F.lit(False)) for c, (lo, hi) in self.fences.items()}
+        if self.outlier_action == "flag":
+            return df.withColumns({f"{c}_outlier": x.cast("int") for c, x in outside.items()}) if outside else df
+        for x in outside.values():
+            df = df.filter(~x)
+        return df
 
     def transform(self, df: DataFrame) -> DataFrame:
         out = df.drop(*self.dropped)
         for c, with_hour in self.date_columns.items():
             out = date_parts(out, c, with_hour)
         out = out.drop(*self.text_dropped)
-        out = out.select(
-            *[
-                F.coalesce(col(c), F.lit(self.fills[c]).cast(out.schema[c].dataType)).alias(c)
-                if c in self.fills and self.fills[c] is not None
-                else col(c)
-                for c in out.columns
-            ]
-        )
-        out = clip(out, self.fences)
+        out = self.treat_outliers(self.without_gaps(out))
         out = apply_encoding(out, self.encoding)
         if self.target_classes and self.target in out.columns:
             mapping = F.create_map(*[x for i, v in enumerate(self.target_classes) for x in (F.lit(v), F.lit(i))])
@@ -523,8 +536,9 @@ class CleaningPlan:
             rows.append(("drop_text", c, "dropped", None, None, None))
         for c, kind in self.fill_kinds.items():
             rows.append(("impute", c, f"{kind} ({self.fills[c]})", None, None, None))
+        rows += [("impute", c, "rows with nulls dropped", None, None, None) for c in self.needed]
         for c, (lo, hi) in self.fences.items():
-            rows.append(("outliers", c, "clip", self.n_outliers.get(c), float(lo), float(hi)))
+            rows.append(("outliers", c, self.outlier_action, self.n_outliers.get(c), float(lo), float(hi)))
         seen = set()
         for m in self.encoding:
             if m["column"] not in seen:
@@ -546,11 +560,27 @@ class CleaningPlan:
         )
 
 
+CLEANING_CHOICES = {
+    "missing_strategy": ("auto", "mean", "median", "mode", "drop_rows"),
+    "outlier_method": ("iqr", "zscore"),
+    "outlier_action": ("clip", "flag", "remove"),
+}
+
+
 def fit_cleaning(df: DataFrame, target: str | None = None, settings: Settings = DEFAULTS, key: str | None = None) -> CleaningPlan:
     """Learn the default cleaning in order: sparse columns, dates, text, imputation,
     outlier clipping, encoding and scaling.  Each stage's statistics are computed
-    on the output of the stages before it."""
-    plan = CleaningPlan(target=target, scaling_method=settings.scaling)
+    on the output of the stages before it.
+
+    ``missing_strategy`` is ``auto`` (the mean of numbers), ``mean``, ``median``, ``mode`` or
+    ``drop_rows``; categories take their mode.  ``outlier_method`` is ``iqr`` or ``zscore`` and
+    ``outlier_action`` ``clip``, ``flag`` or ``remove``.  Other values raise an error.  Dropping
+    and removing also apply to rows cleaned later.
+    """
+    for name, allowed in CLEANING_CHOICES.items():
+        if getattr(settings, name) not in allowed:
+            raise ValueError(f"{name} is {getattr(settings, name)!r}, not one of {', '.join(allowed)}")
+    plan = CleaningPlan(target=target, scaling_method=settings.scaling, outlier_action=settings.outlier_action)
     cur, plan.dropped = drop_high_missing(df, settings.missing_threshold, target)
     roles = {r["column"]: r["role"] for r in infer_roles(cur, settings).select("column", "role").collect()}
     plan.roles = dict(roles)
@@ -564,9 +594,11 @@ def fit_cleaning(df: DataFrame, target: str | None = None, settings: Settings =
     fill_cols = [c for c in cur.columns if c != key]
     col_roles = {c: roles.get(c, "numeric") for c in fill_cols}
     # Rows seen later can have nulls where these have none, so every feature keeps its fill.
+    if settings.missing_strategy == "drop_rows":
+        plan.needed, fill_cols = [c for c in fill_cols if c != target], []
     for r in fill_values(cur, fill_cols, col_roles).collect():
         if r["role"] == "numeric":
-            kind = "median" if settings.missing_strategy == "median" else "mean"
+            kind = "mean" if settings.missing_strategy == "auto" else settings.missing_strategy
         else:
             kind = "mode"
         if r["null_count"]:
@@ -574,19 +606,15 @@ def fit_cleaning(df: DataFrame, target: str | None = None, settings: Settings =
         elif r["column"] == target:
             continue
         plan.fills[r["column"]] = r[f"{kind}_fill"]
-    cur = cur.select(
-        *[
-            F.coalesce(col(c), F.lit(plan.fills[c]).cast(cur.schema[c].dataType)).alias(c) if c in plan.fills else col(c)
-            for c in cur.columns
-        ]
-    )
+    cur = plan.without_gaps(cur)
     numeric = [c for c in cur.columns if roles.get(c) == "numeric" and c not in (target, key)]
-    bounds = outlier_bounds(cur, numeric, settings.iqr_multiplier).collect()
+    bounds = outlier_bounds(cur, numeric, settings.iqr_multiplier, settings.zscore_threshold).collect()
+    rule = "z" if settings.outlier_method == "zscore" else "iqr"
     for r in bounds:
-        if r["iqr_outliers"]:
-            plan.fences[r["column"]] = (r["iqr_lower"], r["iqr_upper"])
-            plan.n_outliers[r["column"]] = r["iqr_outliers"]
-    cur = clip(cur, plan.fences)
+        if r[f"{rule}_outliers"]:
+            plan.fences[r["column"]] = (r[f"{rule}_lower"], r[f"{rule}_upper"])
+            plan.n_outliers[r["column"]] = r[f"{rule}_outliers"]
+    cur = plan.treat_outliers(cur)
     enc_cols = [c for c in cur.columns if roles.get(c) in ("categorical", "boolean") and c not in (target, key)]
     plan.encoding = [r.asDict() for r in encoding_map(cur, enc_cols, roles, settings.max_onehot).collect()]
     if target and roles.get(target) in ("categorical", "boolean", "text") and kind_of(cur.schema[target].dataType) != "numeric":

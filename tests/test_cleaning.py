@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql
 from tabsmith.operators import cleaning as cl
 from tabsmith.plans import cleaning as jobs
+from tabsmith.settings import DEFAULTS
 
 
 @pytest.mark.parametrize(
@@ -95,3 +96,22 @@ def test_nulls_only_in_later_rows_are_filled(spark):
     got = plan.transform(later)
     assert all(None not in row for row in got.collect())
     assert plan.audit(spark).filter("step = 'impute'").isEmpty()
+
+
+def test_each_cleaning_choice_takes_effect(spark):
+    sizes = [float(v) for v in range(30)] * 2 + [7.0] * 5 + [1000.0]
+    rows = [(i, v, i * 1.5) for i, v in enumerate(sizes)] + [(100, None, 3.0)]
+    df = spark.createDataFrame(rows, "id long, size double, price double")
+
+    def clean(**choices):
+        plan = cl.fit_cleaning(df, target="price", key="id", settings=DEFAULTS.with_(**choices))
+        center, scale = plan.scaling["size"]
+        return {r["id"]: r for r in plan.transform(df).collect()}, lambda r: r["size"] * scale + center
+
+    got, size = clean(missing_strategy="mode", outlier_action="flag")
+    assert size(got[100]) == pytest.approx(7.0)
+    assert size(got[65]) == pytest.approx(1000.0) and [i for i, r in got.items() if r["size_outlier"]] == [65]
+    got, _ = clean(missing_strategy="drop_rows", outlier_method="zscore", outlier_action="remove")
+    assert got.keys() == set(range(65))
+    with pytest.raises(ValueError, match="missing_strategy"):
+        clean(missing_strategy="guess")
