@@ -307,3 +307,44 @@ def phase_summary(ranking: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("family").orderBy(F.col("best_score").desc_nulls_last(), F.col("phase").desc())
     return out.withColumn("won", F.col("best_score").isNotNull() & (F.row_number().over(order) == 1))
+
+
+def monthly_scores(pred: DataFrame, when: str) -> DataFrame:
+    """Per model and calendar month of ``when``: rows, failed rows, the month's score and its change.
+
+    Classifiers are scored by F1, of class 1 if they know only the classes 0 and 1 and else
+    weighted by support; other models by R squared.  ``previous`` is the latest earlier score.
+    """
+    rows = pred.withColumn("month", F.trunc(when, "month"))
+    a, p = F.col("actual"), F.when(F.col("actual").isNotNull(), F.col("predicted"))
+    base = rows.groupBy("model", "month").agg(
+        F.first("task").alias("task"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("predicted").isNull()).alias("n_failed"),
+        F.sum((a - p) ** 2).alias("sse"),
+        (F.var_pop(F.when(p.isNotNull(), a)) * F.count(p)).alias("sst"),
+        (F.min(F.when(p.isNotNull(), a)) < F.max(F.when(p.isNotNull(), a))).alias("varied"),
+        F.bool_and(a.isin(0.0, 1.0) & F.coalesce(F.col("predicted").isin(0.0, 1.0), F.lit(True))).alias("binary"),
+    )
+    # A row counts once for its actual class and once for the predicted one.
+    sides = F.array(F.struct(a.alias("cls"), F.lit(1).alias("is_actual")), F.struct(p.alias("cls"), F.lit(0).alias("is_actual")))
+    seen = rows.filter((F.col("task") == "classification") & p.isNotNull()).select("model", "month", (a == p).cast("int").alias("hit"), F.explode(sides).alias("s"))
+    per_class = seen.groupBy("model", "month", "s.cls").agg(
+        F.sum("s.is_actual").alias("support"), (F.sum("hit") / F.count(F.lit(1))).alias("f1")
+    )
+    f1 = per_class.groupBy("model", "month").agg(
+        F.coalesce(F.max(F.when(F.col("cls") == 1, F.col("f1"))), F.lit(0.0)).alias("f1_of_one"),
+        (F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("f1_weighted"),
+    )
+    # One row per model and month, so a model's history is short.
+    model = Window.partitionBy("model")
+    is_class = F.col("task") == "classification"
+    found = F.when(is_class, F.when(F.col("binary"), F.when(F.col("f1_weighted").isNotNull(), F.col("f1_of_one"))).otherwise(F.col("f1_weighted"))).when(
+        F.col("varied"), 1 - F.col("sse") / F.col("sst")
+    )
+    scored = base.join(f1, ["model", "month"], "left").withColumn("binary", F.bool_and("binary").over(model)).withColumn("score", F.round(found, 6))
+    earlier = model.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    return scored.withColumn("previous", F.last("score", ignorenulls=True).over(earlier)).select(
+        "model", "month", "n_rows", "n_failed", F.when(is_class, "f1_score").otherwise("r2").alias("metric"),
+        "score", "previous", (F.col("score") - F.col("previous")).alias("change"),
+    )

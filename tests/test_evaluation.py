@@ -22,6 +22,7 @@ from tabsmith.plans import evaluation as jobs
         (jobs.vote_mean, jobs.VOTE_MEAN_SQL),
         (jobs.weighted_vote, jobs.WEIGHTED_VOTE_SQL),
         (jobs.grand_ranking, jobs.GRAND_RANKING_SQL),
+        (jobs.model_drift, jobs.MODEL_DRIFT_SQL),
     ],
 )
 def test_evaluation_matches_sql(spark, sf001, job, sql):
@@ -30,7 +31,11 @@ def test_evaluation_matches_sql(spark, sf001, job, sql):
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(jobs.split_stratified, jobs.SPLIT_STRATIFIED_SQL), (jobs.classification_metrics, jobs.CLASSIFICATION_METRICS_SQL)],
+    [
+        (jobs.split_stratified, jobs.SPLIT_STRATIFIED_SQL),
+        (jobs.classification_metrics, jobs.CLASSIFICATION_METRICS_SQL),
+        (jobs.model_drift, jobs.MODEL_DRIFT_SQL),
+    ],
 )
 def test_evaluation_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
@@ -51,3 +56,20 @@ def test_auc_ties_count_half(spark):
     rows = [("m", 1.0, [0.5, 0.5]), ("m", 0.0, [0.5, 0.5]), ("m", 1.0, [0.1, 0.9]), ("m", 0.0, [0.9, 0.1])]
     df = spark.createDataFrame(rows, "model string, actual double, score array<double>")
     assert ev.roc_auc(df).first()["auc_roc"] == pytest.approx(0.875)
+
+
+def test_drift_skips_months_without_a_score_and_judges_class_one_over_all_months(spark):
+    rows = [
+        ("c", "classification", 1.0, 1.0, "2024-01-05"), ("c", "classification", 0.0, 1.0, "2024-01-31"),
+        ("c", "classification", 1.0, None, "2024-02-01"), ("c", "classification", 0.0, 0.0, "2024-04-01"),
+        ("r", "regression", 5.0, 4.0, "2024-01-01"), ("r", "regression", 5.0, 6.0, "2024-01-02"),
+    ]
+    logged = spark.createDataFrame(rows, "model string, task string, actual double, predicted double, day string").withColumn("at", F.to_timestamp_ntz("day"))
+    got = {(r["model"], r["month"].month): tuple(r)[2:] for r in ev.monthly_scores(logged, "at").collect()}
+    assert got == {
+        ("c", 1): (2, 0, "f1_score", pytest.approx(0.666667), None, None),
+        ("c", 2): (1, 1, "f1_score", None, pytest.approx(0.666667), None),
+        # No row of class 1 in April: 0 of 0 counts as 0.
+        ("c", 4): (1, 0, "f1_score", 0.0, pytest.approx(0.666667), pytest.approx(-0.666667)),
+        ("r", 1): (2, 0, "r2", None, None, None),
+    }
