@@ -69,6 +69,14 @@ def test_scores_from_residues_are_exact():
         assert got.tolist() == (a.astype(object) @ b.astype(object).T).tolist()
 
 
+def test_plain_scores_are_exact_up_to_their_limit():
+    rng = np.random.default_rng(4)
+    a = rng.integers(-500, 501, (9, 60))
+    assert residues.primes_within(int((a**2).sum(axis=1).max())) == ()
+    assert residues.inner_products(residues.residues(a, ()), residues.residues(a, ()), ()).tolist() == (a @ a.T).tolist()
+    assert residues.primes_within(2**24)
+
+
 def plain_negatives(rows, asked):
     rows = [(i, label, np.floor(256 * v).astype(np.int64)) for i, label, v in rows]
     out = []
@@ -98,3 +106,20 @@ def test_hard_negatives_equal_all_pairs(spark, monkeypatch, block):
     got = hard_negatives.mine_hard_negatives(df, (F.col("vec_id") % 20 == 0) | (F.col("vec_id") == 1006))
     assert sorted(map(tuple, got.collect())) == plain_negatives(rows, set(range(0, 400, 20)))
     assert hard_negatives.mine_hard_negatives(df.limit(0), F.col("vec_id") % 20 == 0).collect() == []
+
+
+def test_blocks_of_vectors_are_never_sent_to_every_executor(spark, monkeypatch):
+    plans = []
+    cut = hard_negatives.cut_lineage
+
+    def watched(df):
+        out = cut(df)
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return out
+
+    monkeypatch.setattr(hard_negatives, "cut_lineage", watched)
+    rows = spark.range(300).selectExpr("id AS vec_id", "id % 3 AS label", "array(sin(id), cos(id)) AS embedding")
+    hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 20 == 0).collect()
+    joins = [line for plan in plans for line in plan.split("\n") if "Join" in line]
+    assert len(joins) == 3
+    assert all("strategy=merge" in line for line in joins)
