@@ -1,8 +1,7 @@
 """Hourly meter means maintained from readings as they arrive.
 
-The stream drops exact repeats with a watermarked de-duplication (the
-watermark bounds the state; it is set wider than the latest arrival delay so
-no reading is lost), then each micro-batch appends its per-(meter, hour)
+The stream drops exact repeats, however late a reading arrives, then each
+micro-batch appends its per-(meter, hour)
 partial sums to ``<out>/partials/epoch=<id>``.  Writing a batch overwrites its
 own epoch folder, so a batch replayed after a restart replaces rather than
 duplicates its rows, and the checkpoint records which batches are done.  The
@@ -18,26 +17,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def readings_stream(spark: SparkSession, source_dir: str, table: str = "meter_readings") -> DataFrame:
-    schema = spark.read.parquet(os.path.join(source_dir, f"{table}.parquet")).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+from tabsmith.sources.tables import stream_table
+from tabsmith.streaming.states import states_on_disk
 
 
 def start_hourly_means(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, watermark: str = "30 days", once: bool = True
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True
 ):
     """Start the stream; with ``once`` it processes what is available and stops."""
-    stream = readings_stream(spark, source_dir).filter(F.col("reading").isNotNull())
-    columns = stream.columns
-    # Watermarks need a TIMESTAMP column; the event time is read_at as such.
-    timed = stream.withColumn("_event", F.col("read_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event", watermark).dropDuplicates([*columns, "_event"]).drop("_event")
+    deduped = stream_table(spark, source_dir, "meter_readings").filter(F.col("reading").isNotNull()).dropDuplicates()
     partials_dir = os.path.join(out_dir, "partials")
 
     def write_partials(batch: DataFrame, epoch_id: int) -> None:
@@ -48,7 +36,8 @@ def start_hourly_means(
 
     writer = deduped.writeStream.foreachBatch(write_partials).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with states_on_disk(spark):
+        return writer.start()
 
 
 def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:

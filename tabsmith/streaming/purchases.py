@@ -1,21 +1,19 @@
 """Outlier flags on purchases as they arrive.
 
 Fences are fitted once on the batch table (IQR of ``total`` over distinct
-purchases).  The stream drops replayed purchases with a watermarked
-de-duplication on ``(purchase_id, purchased_at)`` -- a replay is an exact copy,
-so it carries the same event time -- and appends flagged rows to a Parquet
-file sink whose commit log and the query checkpoint make a restart neither
-lose nor repeat rows.
+purchases).  The stream drops replayed purchases by ``purchase_id``, however late
+they or their copies arrive, and appends flagged rows to a Parquet file sink whose
+commit log and the query checkpoint make a restart neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.operators.quantiles import exact_quantiles
+from tabsmith.sources.tables import stream_table
+from tabsmith.streaming.states import states_on_disk
 
 
 def fit_fences(purchases: DataFrame, multiplier: float = 1.5) -> tuple[float, float]:
@@ -37,19 +35,9 @@ def flag(df: DataFrame, lo: float, hi: float) -> DataFrame:
 
 
 def start_purchase_flags(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, fences: tuple[float, float],
-    watermark: str = "30 days", once: bool = True,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, fences: tuple[float, float], once: bool = True
 ):
-    schema = spark.read.parquet(os.path.join(source_dir, "purchases.parquet")).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "purchases.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
-    # Watermarks need a TIMESTAMP column; the event time is purchased_at as such.
-    timed = stream.withColumn("_event", F.col("purchased_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event", watermark).dropDuplicates(["purchase_id", "_event"])
+    deduped = stream_table(spark, source_dir, "purchases").dropDuplicates(["purchase_id"])
     writer = (
         flag(deduped, *fences)
         .writeStream.format("parquet")
@@ -58,4 +46,5 @@ def start_purchase_flags(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with states_on_disk(spark):
+        return writer.start()

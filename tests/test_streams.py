@@ -27,3 +27,20 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001):
     a = sorted(meters.hourly_table(spark, mout).collect())
     meters.start_hourly_means(spark, sf0001, mout, mckpt).awaitTermination()
     assert sorted(meters.hourly_table(spark, mout).collect()) == a
+
+
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    # Made-up rows: the second file has purchases and readings a year older than the first, and repeats of it.
+    for name, columns in (
+        ("purchases", "id AS purchase_id, id AS account_id, {at} AS purchased_at, CAST(id AS double) AS total"),
+        ("meter_readings", "CAST(id % 3 AS string) AS meter_id, {at} AS read_at, CAST(id AS double) AS reading"),
+    ):
+        at = "timestamp_ntz'2024-06-01' - make_dt_interval(CAST(id / 10 AS int) * 366, 0, 0, CAST(id AS int))"
+        for start, end in ((0, 10), (5, 20)):
+            rows = spark.sql(f"SELECT {columns.format(at=at)} FROM range({start}, {end}, 1, 1)")
+            rows.write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    flags = jobs.stream_purchase_flags(spark, str(tmp_path)).collect()
+    assert sorted(r["purchase_id"] for r in flags) == list(range(20))
+    hours = jobs.stream_resample_meters(spark, str(tmp_path)).collect()
+    assert sum(r["n"] for r in hours) == 20
+    assert sum(r["n"] * r["value"] for r in hours) == sum(range(20))
